@@ -94,17 +94,20 @@ def hazard_rule(col: Column | str, rules: HazardRules = DEFAULT_RULES) -> Column
     """
     low = F.col(col) if isinstance(col, str) else col
     compiled = rules.rules()
-    entries = [F.struct(F.lit(w).alias("k"), F.lit(i).alias("r"), F.lit(_NEEDS[rule.needs]).alias("n"))
-               for i, rule in enumerate(compiled, start=2) for w in rule.keywords]
-    keywords = F.array(*entries)
-    context_words = F.array(*[F.lit(w) for w in list(rules.allergen_cues) + ["label", "allerg"]])
+    pairs = [(w, i, _NEEDS[rule.needs]) for i, rule in enumerate(compiled, start=2) for w in rule.keywords]
+    # three array literals (one plan constant each) zipped into (keyword, rule, context) structs
+    keywords = F.arrays_zip(F.lit([w for w, _, _ in pairs]).alias("k"),
+                            F.lit([r for _, r, _ in pairs]).alias("r"),
+                            F.lit([n for _, _, n in pairs]).alias("n"))
+    context_words = F.lit(list(rules.allergen_cues) + ["label", "allerg"])
     allergen_context = F.exists(context_words, lambda w: low.contains(w))
     undeclared = low.contains("undeclared")
     other = len(compiled) + 2
 
     def step(acc, x):
-        ok = ((x["n"] == 0) | ((x["n"] == 1) & allergen_context) | ((x["n"] == 2) & undeclared))
-        return F.when(acc > 0, acc).when(low.contains(x["k"]) & ok, x["r"]).otherwise(F.lit(0))
+        k, r, n = x["k"], x["r"], x["n"]
+        ok = (n == 0) | ((n == 1) & allergen_context) | ((n == 2) & undeclared)
+        return F.when(acc > 0, acc).when(low.contains(k) & ok, r).otherwise(F.lit(0))
 
     found = F.aggregate(keywords, F.lit(0), step)
     return (F.when(low.isNull() | (low == ""), F.lit(1))
@@ -120,9 +123,9 @@ def classify_reasons(df: DataFrame, col: str = "reason", rules: HazardRules = DE
     and the three labels come from a broadcast table of one row per rule, so
     later filters on the labels never copy the cascade expression.
     """
-    spark = df.sparkSession
-    labels = spark.createDataFrame(
-        _label_rows(rules),
+    from safeplate.sources.tables import literal_table
+    labels = literal_table(
+        df.sparkSession, _label_rows(rules),
         f"__rule int, {prefix}category string, {prefix}group string, {prefix}subgroup string")
     ruled = (df.withColumn("__low", F.lower(F.col(col)))
              .withColumn("__rule", hazard_rule("__low", rules))

@@ -15,6 +15,7 @@ from safeplate.functions.lookups import (category_product_type, country_region,
                                          rename_notification_type, uk_severity, us_severity)
 from safeplate.functions.text import blank_to_null
 from safeplate.operators.keys import first_rows, number_rows
+from safeplate.sources.tables import literal_table
 
 PAGE_BUCKET = 1024  # landed pages per numbering bucket
 
@@ -179,8 +180,8 @@ def dim_geography(fda: DataFrame, rasff: DataFrame, uk: DataFrame) -> DataFrame:
         F.lit("United States").alias("country"), F.lit("USA").alias("country_code"), "state",
         F.lit("USA").alias("region"))
     spark = fda.sparkSession
-    us_row = spark.createDataFrame(
-        [(2, 0, 0, "United States", "USA", None, "USA")],
+    us_row = literal_table(
+        spark, [(2, 0, 0, "United States", "USA", None, "USA")],
         "rank int, page long, pos int, country string, country_code string, state string, region string")
     eu_names = (rasff.select(F.col("notifying_country").alias("country"))
                 .unionByName(rasff.select(F.col("origin").alias("country")))

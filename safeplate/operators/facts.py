@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from safeplate.functions import vocab
 from safeplate.functions.lookups import harmonize_country
 from safeplate.operators.keys import number_rows
+from safeplate.sources.tables import literal_table
 
 FACT_RECALL_COLUMNS = ["recall_key", "recall_id", "event_id", "recall_date", "source", "geography_key",
                        "origin_geography_key", "classification_key", "product_key", "company_key", "date_key",
@@ -132,8 +133,8 @@ def fact_recalls(classified: DataFrame, dim_geo: DataFrame, dim_cls: DataFrame,
 def fact_fsis_species(cells: DataFrame) -> DataFrame:
     """Unpivot the species workbook grid: 13 years x 7 species, always 91 rows."""
     spark = cells.sparkSession
-    spine = spark.createDataFrame(
-        [(2012 + c - 1, c, 3 + i, i, name) for c in range(1, 14) for i, name in enumerate(vocab.FSIS_SPECIES)],
+    spine = literal_table(
+        spark, [(2012 + c - 1, c, 3 + i, i, name) for c in range(1, 14) for i, name in enumerate(vocab.FSIS_SPECIES)],
         "year int, col int, row int, species_pos int, species string")
     grid = cells.where(F.col("file") == "fsis_species_2012_2024.xlsx")
 

@@ -218,3 +218,22 @@ def adverse_events(reports: DataFrame) -> DataFrame:
         F.coalesce(F.array_size("reactions"), F.lit(0)).cast("int").alias("reaction_count"),
         F.coalesce(F.array_size("outcomes"), F.lit(0)).cast("int").alias("outcome_count"),
     )
+
+
+FSIS_API_FIELDS = {
+    "field_recall_number": "recall_id",
+    "field_recall_date": "recall_date",
+    "field_product_items": "product_name",
+    "field_establishment": "company_name",
+    "field_recall_reason": "reason_for_recall",
+    "field_recall_classification": "class_level",
+    "field_states": "distribution_scope",
+    "field_year": "year",
+}
+
+
+def conform_fsis_api(records: DataFrame) -> DataFrame:
+    """The JSON form of the FSIS recall feed: English records only, public health alerts dropped, fields renamed."""
+    kept = (records.where(F.col("langcode").eqNullSafe("English"))
+            .where(~F.col("field_recall_type").eqNullSafe("Public Health Alert")))
+    return kept.select(*[F.col(src).alias(dst) for src, dst in FSIS_API_FIELDS.items()])

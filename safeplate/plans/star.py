@@ -11,31 +11,29 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safeplate.functions.classify import DEFAULT_RULES, HazardRules
 from safeplate.operators import dimensions, facts, feeds, staging
+from safeplate.sources.scratch import shared_dir
 from safeplate.sources.tables import read_feed, write_table
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    """Persist a table that several later steps read.
-
-    Memory and disk, so a large table spills instead of failing; a lost
-    executor's blocks are recomputed from lineage.  Spark's cache manager
-    matches equal plans, so another job in the same session reuses it.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+# Tables already materialized, per Spark application, feed folder, rule set and table name.
+_MATERIALIZED: dict[tuple, DataFrame] = {}
 
 
 class RecallStar:
     """Feeds, staged recalls, dimensions and facts of one landed data set under ``root``.
 
-    The conformed feeds, the staged recalls and the dimensions are persisted
-    on first use: every dimension and fact reads them again, and without it
-    each reader would repeat the deduplication shuffles of the feeds.
+    The conformed feeds, the staged recalls, the dimensions and the recall
+    fact are checkpointed on first use into the cluster's shared checkpoint
+    folder.  Every later table reads them again; the checkpoint cuts their
+    lineage, so later plans stay small, adaptive execution sees their real
+    sizes, and a lost executor does not force a recomputation from the raw
+    feeds.  Within one Spark application each table is built once per feed
+    folder and shared by every job that asks for it.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: HazardRules = DEFAULT_RULES,
@@ -46,6 +44,17 @@ class RecallStar:
         self.first_year = first_year
         self.last_year = last_year
 
+    def _keep(self, name: str, build) -> DataFrame:
+        key = (self.spark.sparkContext.applicationId, self.root, id(self.rules), name)
+        kept = _MATERIALIZED.get(key)
+        if kept is None:
+            shared_dir(self.spark)
+            df = build().persist()  # the checkpoint job then reads it instead of recomputing
+            kept = df.checkpoint(eager=True)
+            df.unpersist()
+            _MATERIALIZED[key] = kept
+        return kept
+
     # ---- raw feeds -------------------------------------------------------
     def raw(self, name: str, required: bool = True) -> DataFrame:
         return read_feed(self.spark, self.root, name, required=required)
@@ -54,24 +63,24 @@ class RecallStar:
     @cached_property
     def fda(self) -> DataFrame:
         """First occurrence of each FDA recall number, food only, all raw columns plus parsed dates."""
-        return _keep(feeds.fda_first_food(self.raw("fda_enforcement")))
+        return self._keep("fda", lambda: feeds.fda_first_food(self.raw("fda_enforcement")))
 
     @cached_property
     def fsis(self) -> DataFrame:
-        return _keep(feeds.load_fsis_recalls(self.raw("fsis_recalls")))
+        return self._keep("fsis", lambda: feeds.load_fsis_recalls(self.raw("fsis_recalls")))
 
     @cached_property
     def rasff(self) -> DataFrame:
-        return _keep(feeds.load_rasff_notifications(self.raw("rasff_legacy", required=False),
+        return self._keep("rasff", lambda: feeds.load_rasff_notifications(self.raw("rasff_legacy", required=False),
                                                     self.raw("rasff_current", required=False)))
 
     @cached_property
     def uk(self) -> DataFrame:
-        return _keep(feeds.load_uk_alerts(self.raw("uk_alerts", required=False)))
+        return self._keep("uk", lambda: feeds.load_uk_alerts(self.raw("uk_alerts", required=False)))
 
     @cached_property
     def outbreaks(self) -> DataFrame:
-        return _keep(feeds.load_cdc_outbreaks(self.raw("cdc_outbreaks")))
+        return self._keep("outbreaks", lambda: feeds.load_cdc_outbreaks(self.raw("cdc_outbreaks")))
 
     @cached_property
     def adverse_events(self) -> DataFrame:
@@ -81,7 +90,7 @@ class RecallStar:
     @cached_property
     def staged_lookup(self) -> DataFrame:
         """Staged recalls with the lookup columns needed by the dimension joins."""
-        return _keep(staging.union_recalls(
+        return self._keep("staged_lookup", lambda: staging.union_recalls(
             staging.stage_fda(self.fda), staging.stage_fsis(self.fsis),
             staging.stage_rasff(self.rasff), staging.stage_uk(self.uk)))
 
@@ -93,7 +102,7 @@ class RecallStar:
     def classified(self) -> DataFrame:
         """Every staged record with its three hazard levels."""
         from safeplate.functions.classify import classify_reasons
-        return _keep(classify_reasons(self.staged_lookup, "reason", self.rules))
+        return self._keep("classified", lambda: classify_reasons(self.staged_lookup, "reason", self.rules))
 
     # ---- dimensions ------------------------------------------------------
     @cached_property
@@ -102,24 +111,24 @@ class RecallStar:
 
     @cached_property
     def dim_company(self) -> DataFrame:
-        return _keep(dimensions.dim_company(self.fda))
+        return self._keep("dim_company", lambda: dimensions.dim_company(self.fda))
 
     @cached_property
     def dim_classification(self) -> DataFrame:
-        return _keep(dimensions.dim_classification(self.fda, self.raw("fsis_recalls"), self.rasff, self.uk))
+        return self._keep("dim_classification", lambda: dimensions.dim_classification(self.fda, self.raw("fsis_recalls"), self.rasff, self.uk))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return _keep(dimensions.dim_product(self.staged_lookup, self.fda, self.fsis, self.rasff, self.uk))
+        return self._keep("dim_product", lambda: dimensions.dim_product(self.staged_lookup, self.fda, self.fsis, self.rasff, self.uk))
 
     @cached_property
     def dim_geography(self) -> DataFrame:
-        return _keep(dimensions.dim_geography(self.fda, self.rasff, self.uk))
+        return self._keep("dim_geography", lambda: dimensions.dim_geography(self.fda, self.rasff, self.uk))
 
     # ---- facts -----------------------------------------------------------
     @cached_property
     def fact_recalls(self) -> DataFrame:
-        return _keep(facts.fact_recalls(self.classified, self.dim_geography, self.dim_classification,
+        return self._keep("fact_recalls", lambda: facts.fact_recalls(self.classified, self.dim_geography, self.dim_classification,
                                         self.dim_product, self.dim_company))
 
     @cached_property

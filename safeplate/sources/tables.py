@@ -88,14 +88,14 @@ def read_feed(spark: SparkSession, root: str, name: str, required: bool = True)
     schema = FEED_SCHEMAS[name]
     path = table_path(root, name)
     if not required and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return literal_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A warehouse table; a missing one is empty when its schema is known."""
     if schema is not None and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return literal_table(spark, [], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
 
@@ -111,3 +111,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """CSV copy of a table for spreadsheet users, with a header row."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:
+    """A small constant table expressed as Spark literals.
+
+    Unlike ``createDataFrame`` on local rows, the plan is made of literals
+    only, so two equal tables have equal plans and cached results built on
+    them are shared between jobs.
+    """
+    from pyspark.sql import functions as F
+    struct = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+    # one array literal per column, zipped into rows and exploded
+    columns = [F.lit([row[i] for row in rows]).cast(T.ArrayType(f.dataType)).alias(f.name)
+               for i, f in enumerate(struct.fields)]
+    return spark.range(1).select(F.inline(F.arrays_zip(*columns)))
