@@ -1,8 +1,7 @@
 """Dimension builders: distinct members with dense surrogate keys.
 
-Members are numbered with :func:`safeplate.operators.keys.number_rows`, whose
-buckets keep FDA members in landing order (bucketed by page) and the other
-feeds in sorted order (bucketed by source and a short text prefix).
+Members are numbered with :func:`safeplate.operators.keys.number_rows`: FDA
+members in landing order, the other feeds' members in sorted order.
 """
 
 from __future__ import annotations
@@ -17,17 +16,6 @@ from safeplate.functions.text import blank_to_null
 from safeplate.operators.keys import first_rows, number_rows
 from safeplate.sources.tables import literal_table
 
-PAGE_BUCKET = 1024  # landed pages per numbering bucket
-
-
-def _page_bucket(page: Column) -> Column:
-    return F.coalesce(F.floor(page / PAGE_BUCKET), F.lit(0)).cast("long")
-
-
-def _text_bucket(text: Column) -> Column:
-    return F.coalesce(F.substring(text, 1, 1), F.lit(""))
-
-
 def dim_date(spark: SparkSession, first_year: int = 2012, last_year: int = 2026) -> DataFrame:
     """One row per day; fiscal years start in October and are named for the year they end."""
     start = f"{first_year}-01-01"
@@ -56,7 +44,7 @@ def dim_company(fda: DataFrame) -> DataFrame:
             .where(F.col("company_name").isNotNull() & (F.col("company_name") != "")
                    & (F.col("company_name") != "nan")))
     first = first_rows(rows, ["company_name"], ["page_id", "page_pos"])
-    keyed = number_rows(first, "company_key", ["page_id", "page_pos"], [_page_bucket(F.col("page_id"))])
+    keyed = number_rows(first, "company_key", ["page_id", "page_pos"])
     return keyed.select(
         "company_key", "company_name", "city", "state",
         F.coalesce(blank_to_null(F.col("country")), F.lit("United States")).alias("country"),
@@ -109,9 +97,7 @@ def dim_classification(fda: DataFrame, fsis_raw: DataFrame, rasff: DataFrame, uk
                .unionByName(fsis_rows.withColumn("__r", F.lit("")))
                .unionByName(rasff_rows)
                .unionByName(uk_rows.withColumn("__r", F.lit(""))))
-    keyed = number_rows(members, "classification_key",
-                        ["rank", "page", "pos", "original_classification", "__r"],
-                        [F.col("rank"), _page_bucket(F.col("page"))])
+    keyed = number_rows(members, "classification_key", ["rank", "page", "pos", "original_classification", "__r"])
     return keyed.select("classification_key", "source", "original_classification", "usa_class_level",
                         "notification_type", "risk_decision", "severity_level", "severity_score")
 
@@ -155,8 +141,7 @@ def dim_product(staged: DataFrame, fda: DataFrame, fsis: DataFrame, rasff: DataF
         product_category("product_text").alias("product_category"))
 
     members = fda_m.unionByName(fsis_m).unionByName(rasff_m).unionByName(uk_m)
-    keyed = number_rows(members, "product_key", ["rank", "page", "pos", "product_text"],
-                        [F.col("rank"), _page_bucket(F.col("page")), _text_bucket(F.col("product_text"))])
+    keyed = number_rows(members, "product_key", ["rank", "page", "pos", "product_text"])
     return keyed.select("product_key", "source", "product_text", "product_name", "product_category",
                         category_product_type("product_category").alias("product_type"))
 
@@ -202,7 +187,6 @@ def dim_geography(fda: DataFrame, rasff: DataFrame, uk: DataFrame) -> DataFrame:
                             F.lit(None).cast("string").alias("state"), country_region("country").alias("region"))
     members = (state_rows.unionByName(us_row).unionByName(eu_rows).unionByName(uk_row.select(*us_row.columns))
                .unionByName(fda_rows))
-    keyed = number_rows(members, "geography_key", ["rank", "page", "pos", "country"],
-                        [F.col("rank"), _page_bucket(F.col("page"))])
+    keyed = number_rows(members, "geography_key", ["rank", "page", "pos", "country"])
     return keyed.select("geography_key", "country", "country_code", "state", "region",
                         is_eu_member("country").alias("is_eu_member"), is_efta("country").alias("is_efta"))

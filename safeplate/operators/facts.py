@@ -111,9 +111,7 @@ def resolve_company(staged: DataFrame, dim_comp: DataFrame, default_key: int | N
 
 def number_recalls(staged: DataFrame) -> DataFrame:
     """``recall_key`` 1..n: FDA in landing order, then FSIS, EU and UK records by id."""
-    return number_rows(staged, "recall_key", ["ord"], [
-        F.col("ord.rank"), F.coalesce(F.floor(F.col("ord.page") / 1024), F.lit(0)).cast("long"),
-        F.coalesce(F.substring(F.col("ord.id"), 1, 1), F.lit(""))])
+    return number_rows(staged, "recall_key", ["ord"])
 
 
 def fact_recalls(classified: DataFrame, dim_geo: DataFrame, dim_cls: DataFrame, dim_prod: DataFrame,
@@ -184,12 +182,11 @@ def fact_yearly_summary(fact: DataFrame, totals: DataFrame, splice_from: int = 2
     detail = detail.where(~((F.col("source") == "FSIS") & (F.col("year") >= splice_from)))
     rows = detail.unionByName(totals.select(*detail.columns))
     order = ["year", "source", "recall_category", "recall_group", "recall_subgroup"]
-    keyed = number_rows(rows, "yearly_summary_key", order, [F.col("year")])
+    keyed = number_rows(rows, "yearly_summary_key", order)
     return (keyed.where(F.col("year").between(first_year, last_year))
             .select("yearly_summary_key", *order, "recall_count", "pounds_recalled"))
 
 
 def fact_adverse_events(events: DataFrame) -> DataFrame:
     """Adverse-event fact with ``adverse_event_key`` 1..n after filtering (ordered by report number)."""
-    return number_rows(events, "adverse_event_key", ["report_number"],
-                       [F.coalesce(F.substring("report_number", 1, 2), F.lit(""))])
+    return number_rows(events, "adverse_event_key", ["report_number"])

@@ -1,11 +1,10 @@
 """Surrogate keys and first-occurrence selection without a global single-task sort.
 
-``number_rows`` gives dense keys 1..n in a total order.  Rows are grouped
-into coarse buckets whose order agrees with the total order (for example the
-page a record landed on).  Each bucket is counted, a running sum over the
-small bucket-count table gives each bucket its offset, and a ``row_number``
-inside each bucket finishes the key.  Only the bucket-count table is ever
-ordered in one task; the rows themselves stay spread over the cluster.
+``number_rows`` gives dense keys 1..n in a total order: the rows are range
+partitioned on the order, each partition is counted, and offsets from a
+running sum over the partition counts are added to a ``row_number`` inside
+each partition.  Only the table of partition counts is ever ordered in one
+task; the rows themselves stay spread over the cluster.
 """
 
 from __future__ import annotations
@@ -25,19 +24,30 @@ def first_rows(df: DataFrame, keys: list[str], order: list[Column | str]) -> Dat
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def number_rows(df: DataFrame, key: str, order: list[Column | str], buckets: list[Column]) -> DataFrame:
-    """Add ``key`` = 1..n following ``order``.
+def number_rows(df: DataFrame, key: str, order: list[Column | str], partitions: int | None = None) -> DataFrame:
+    """Add ``key`` = 1..n following ``order`` (ties broken arbitrarily).
 
-    ``buckets`` must coarsen ``order``: sorting by the buckets and then by
-    ``order`` must equal sorting by ``order`` alone.
+    The rows are range-partitioned on the full order, so every partition
+    holds a balanced slice of consecutive rows, and the result is
+    checkpointed so each row's partition is fixed even if an executor is lost
+    and work is redone.  Each partition is counted, a running sum over those
+    few counts gives each partition its offset, and a ``row_number`` inside
+    each partition finishes the key.
     """
-    bcols = [b.alias(f"__b{i}") for i, b in enumerate(buckets)]
-    bnames = [f"__b{i}" for i in range(len(buckets))]
-    with_b = df.select("*", *bcols)
-    counts = with_b.groupBy(*bnames).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy(*bnames).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(*bnames, (F.sum("__n").over(running) - F.col("__n")).alias("__off"))
-    inner = Window.partitionBy(*bnames).orderBy(*order)
-    return (with_b.join(offsets, bnames, "inner")
+    from safeplate.sources.scratch import shared_dir
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).persist()
+    fixed = ranged.checkpoint(eager=True)
+    ranged.unpersist()
+    ranged = fixed
+    counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    # one row per partition: a running sum over this small table is cheap
+    running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = counts.select("__part", (F.sum("__n").over(running) - F.col("__n")).alias("__off"))
+    inner = Window.partitionBy("__part").orderBy(*order)
+    return (ranged.join(F.broadcast(offsets), "__part")
             .withColumn(key, (F.col("__off") + F.row_number().over(inner)).cast("long"))
-            .drop(*bnames, "__off"))
+            .drop("__part", "__off"))

@@ -282,10 +282,7 @@ def export_classification_review(spark: SparkSession, root: str, unclassified_on
                     "recall_group", "recall_subgroup", strip_control_chars("reason").alias("reason"))
     order = [F.asc_nulls_last(x) for x in ["recall_category", "recall_group", "recall_subgroup", "source"]] + [
         F.asc_nulls_last("recall_id")]
-    # the taxonomy is a small vocabulary, so its first two levels bucket the numbering
-    buckets = [F.col("recall_category").isNull(), F.coalesce(F.col("recall_category"), F.lit("")),
-               F.col("recall_group").isNull(), F.coalesce(F.col("recall_group"), F.lit(""))]
-    keyed = number_rows(rows, "position", order, buckets)
+    keyed = number_rows(rows, "position", order)
     return keyed.select("position", "recall_id", "source", "recall_category", "recall_group", "recall_subgroup",
                         "reason")
 

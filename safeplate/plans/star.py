@@ -134,8 +134,7 @@ class RecallStar:
     @cached_property
     def fact_health_impact(self) -> DataFrame:
         """Outbreak fact with ``health_impact_key`` 1..n ordered by outbreak id."""
-        return facts.number_rows(self.outbreaks, "health_impact_key", ["outbreak_id", "year", "month"],
-                                 [F.coalesce(F.substring("outbreak_id", 1, 2), F.lit(""))])
+        return facts.number_rows(self.outbreaks, "health_impact_key", ["outbreak_id", "year", "month"])
 
     @cached_property
     def fact_adverse_events(self) -> DataFrame:

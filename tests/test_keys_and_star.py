@@ -9,8 +9,8 @@ from safeplate.plans.star import RecallStar
 
 def test_number_rows_dense_and_independent_of_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).alias("page"), F.lit("x").alias("v"))
-    a = number_rows(df.repartition(7), "k", ["page"], [F.floor(F.col("page") / 100)])
-    b = number_rows(df.repartition(2), "k", ["page"], [F.floor(F.col("page") / 1000)])
+    a = number_rows(df.repartition(7), "k", ["page"], partitions=5)
+    b = number_rows(df.repartition(2), "k", ["page"], partitions=3)
     ra = {r["page"]: r["k"] for r in a.collect()}
     rb = {r["page"]: r["k"] for r in b.collect()}
     assert ra == rb
