@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from safeplate.functions.classify import DEFAULT_RULES, HazardRules
 from safeplate.operators import dimensions, facts, feeds, staging
-from safeplate.sources.scratch import shared_dir
+from safeplate.sources.scratch import work_dir
 from safeplate.sources.tables import read_feed, write_table
 
 
@@ -28,12 +28,13 @@ class RecallStar:
     """Feeds, staged recalls, dimensions and facts of one landed data set under ``root``.
 
     The conformed feeds, the staged recalls, the dimensions and the recall
-    fact are checkpointed on first use into the cluster's shared checkpoint
-    folder.  Every later table reads them again; the checkpoint cuts their
-    lineage, so later plans stay small, adaptive execution sees their real
-    sizes, and a lost executor does not force a recomputation from the raw
-    feeds.  Within one Spark application each table is built once per feed
-    folder and shared by every job that asks for it.
+    fact are written once as Parquet into the cluster's shared checkpoint
+    folder and read back.  Every later table reads them again; writing them
+    cuts their lineage, so later plans stay small, scans of them prune
+    columns and push filters down, adaptive execution sees their real sizes,
+    and a lost executor does not force a recomputation from the raw feeds.
+    Within one Spark application each table is built once per feed folder and
+    shared by every job that asks for it.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: HazardRules = DEFAULT_RULES,
@@ -48,10 +49,9 @@ class RecallStar:
         key = (self.spark.sparkContext.applicationId, self.root, id(self.rules), name)
         kept = _MATERIALIZED.get(key)
         if kept is None:
-            shared_dir(self.spark)
-            df = build().persist()  # the checkpoint job then reads it instead of recomputing
-            kept = df.checkpoint(eager=True)
-            df.unpersist()
+            path = work_dir(self.spark, f"star-{name}")
+            build().write.parquet(path)
+            kept = self.spark.read.parquet(path)
             _MATERIALIZED[key] = kept
         return kept
 
