@@ -102,11 +102,19 @@ def resolve_product(staged: DataFrame, dim_prod: DataFrame, default_key: int | N
 
 
 def resolve_company(staged: DataFrame, dim_comp: DataFrame, default_key: int | None = 1) -> DataFrame:
-    """Add ``company_key``: FDA records by firm name; every other record gets ``default_key``."""
-    dim = dim_comp.select(F.col("company_name").alias("__cn"), F.col("company_key").alias("__ck"))
-    j = staged.join(dim, (staged["source"] == "FDA") & (staged["firm_text"] == dim["__cn"]), "left")
-    key = F.coalesce(F.col("__ck"), F.lit(default_key).cast("long")) if default_key is not None else F.col("__ck")
-    return j.withColumn("company_key", key).drop("__cn", "__ck")
+    """Add ``company_key``: FDA records by firm name; every other record gets ``default_key``.
+
+    Only FDA records with a firm take part in the join.  The rest would all
+    carry a null join key and land in one shuffle partition, so they get the
+    default key without a join.
+    """
+    default = F.lit(default_key).cast("long")
+    dim = dim_comp.select(F.col("company_name").alias("firm_text"), F.col("company_key").alias("__ck"))
+    has_firm = (F.col("source") == "FDA") & F.col("firm_text").isNotNull()
+    joined = (staged.where(has_firm).join(dim, "firm_text", "left")
+              .withColumn("company_key", F.coalesce(F.col("__ck"), default)).drop("__ck"))
+    rest = staged.where(~has_firm).withColumn("company_key", default)
+    return joined.unionByName(rest)
 
 
 def number_recalls(staged: DataFrame) -> DataFrame:

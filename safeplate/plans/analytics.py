@@ -183,9 +183,12 @@ def vw_recalls_analysis(spark: SparkSession, root: str, register: bool = True) -
     v = (f.join(F.broadcast(place), "geography_key", "left")
          .join(F.broadcast(origin), "origin_geography_key", "left")
          .join(F.broadcast(cls), "classification_key", "left")
-         .join(prod, "product_key", "left")
-         .join(comp, "company_key", "left")
-         .join(F.broadcast(cal), "date_key", "left"))
+         .join(prod, "product_key", "left"))
+    # company key 1 carries every non-FDA recall: join it to its single member by broadcast
+    fallback = v.where(F.col("company_key") == 1).join(F.broadcast(comp.where(F.col("company_key") == 1)),
+                                                         "company_key", "left")
+    v = v.where(F.col("company_key") != 1).join(comp, "company_key", "left").unionByName(fallback)
+    v = v.join(F.broadcast(cal), "date_key", "left")
     out = v.select(
         "recall_key", "recall_id", "recall_date", "source", "country", "country_code", "state", "region",
         "is_eu_member", "is_efta", "origin_country", "origin_region", "original_classification", "usa_class_level",

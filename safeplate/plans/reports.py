@@ -115,11 +115,14 @@ def top_companies(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """The k companies with the most recalls and Class I recalls."""
     star = RecallStar(spark, root)
     comp = star.dim_company.select("company_key", "company_name", "state")
-    df = _staged_companies(star).drop("state").join(comp, "company_key", "inner")
+    # count per company key first: company key 1 holds every non-FDA record
+    per_key = _staged_companies(star).groupBy("company_key").agg(
+        F.count(F.lit(1)).alias("recall_count"),
+        F.count_if(F.col("usa_class_level") == "Class I").alias("class1_count"))
+    df = per_key.join(comp, "company_key", "inner")
     return (df.where(F.col("company_name").isNotNull() & (F.col("company_name") != "None"))
             .groupBy("company_name", "state")
-            .agg(F.count(F.lit(1)).alias("recall_count"),
-                 F.count_if(F.col("usa_class_level") == "Class I").alias("class1_count"))
+            .agg(F.sum("recall_count").alias("recall_count"), F.sum("class1_count").alias("class1_count"))
             .orderBy(F.desc("recall_count"), "company_name", F.asc_nulls_first("state")).limit(k))
 
 
