@@ -186,12 +186,21 @@ class RecallStar:
             "fact_yearly_summary": self.fact_yearly_summary,
         }
 
+    CORE_TABLES = ("dim_date", "dim_geography", "dim_classification", "dim_product", "dim_company",
+                   "fact_recalls", "fact_health_impact")
+
     def write(self, out_root: str) -> dict[str, str]:
-        """Write every table as Parquet under ``out_root``; an empty outbreak fact is skipped."""
+        """Write every table as Parquet under ``out_root``; an empty outbreak fact is skipped.
+
+        In the seven core tables the texts ``None`` and ``nan`` are written as null.
+        """
+        from safeplate.sources.landing import null_sentinels
         written = {}
         for name, df in self.tables().items():
             if name == "fact_health_impact" and df.isEmpty():
                 continue
+            if name in self.CORE_TABLES:
+                df = null_sentinels(df)
             path = f"{out_root.rstrip('/')}/{name}"
             write_table(df, path)
             written[name] = path
