@@ -55,3 +55,49 @@ def test_csv_extract_round_trip(spark):
     write_csv_extract(df, d)
     back = spark.read.option("header", True).option("escape", '"').csv(d)
     assert sorted((int(r[0]), r[1]) for r in back.collect()) == [(1, 'say "hi", ok'), (2, None)]
+
+
+def _workbook(path, rows):
+    """Write a minimal made-up workbook: shared strings for text, numbers as values."""
+    import zipfile
+    strings = []
+    cells_xml = []
+    for r, row in enumerate(rows, start=1):
+        cs = []
+        for c, v in enumerate(row):
+            ref = f"{chr(65 + c)}{r}"
+            if v is None:
+                continue
+            if isinstance(v, (int, float)):
+                cs.append(f'<c r="{ref}"><v>{v}</v></c>')
+            else:
+                strings.append(v)
+                cs.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
+        cells_xml.append(f'<row r="{r}">{"".join(cs)}</row>')
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel}><sheets><sheet name="S" sheetId="1" r:id="rId1"/>'
+                                      f'</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst {ns}>' + "".join(f"<si><t>{s}</t></si>" for s in strings) + "</sst>")
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>{"".join(cells_xml)}</sheetData></worksheet>')
+
+
+def test_workbook_cells_and_header_records(spark):
+    from safeplate.sources.sheets import scan_sheet_cells, scan_sheet_table
+    d = tempfile.mkdtemp(prefix="xlsx-")
+    _workbook(f"{d}/fsis_summary_2023.xlsx", [["Recall Number", "Open Date", "Class"], ["001-2023", "2023-01-05", 1],
+                                             ["002-2023", None, "Class II"]])
+    with open(f"{d}/broken.xlsx", "wb") as f:
+        f.write(b"not a zip")  # made up for the test: an unreadable workbook
+    cells = scan_sheet_cells(spark, d)
+    got = sorted(tuple(r) for r in cells.collect())
+    assert ("fsis_summary_2023.xlsx", 1, 2, "1", True) in got
+    assert ("fsis_summary_2023.xlsx", 0, 0, "Recall Number", False) in got
+    assert all(r[0] == "fsis_summary_2023.xlsx" for r in got) and len(got) == 8
+    recs = scan_sheet_table(cells, ["recall_number", "open_date", "class"]).orderBy("row").collect()
+    assert [(r["recall_number"], r["open_date"], r["class"]) for r in recs] == [
+        ("001-2023", "2023-01-05", "1"), ("002-2023", None, "Class II")]
