@@ -306,3 +306,19 @@ def recalls_by_top_state(spark: SparkSession, root: str, where: Mapping[str, obj
     return (tied.groupBy("year", "top_count").agg(F.count(F.lit(1)).alias("top_states"))
             .select("year", "top_count", "top_states",
                     (F.col("top_count") * F.col("top_states")).alias("top_state_recalls")))
+
+
+def recalls_by(spark: SparkSession, root: str, rows: Sequence[str], columns: str | None = None,
+               values: Sequence[str] | None = None, where: Mapping[str, object] | None = None) -> DataFrame:
+    """Recall counts broken down by any columns of the denormalized recall view.
+
+    ``rows`` are the grouping columns; ``columns`` optionally pivots one more
+    column into a matrix (``values`` fixes its members, zeros for empty cells).
+    """
+    from safeplate.plans.analytics import vw_recalls_analysis
+    view = vw_recalls_analysis(spark, root, register=False).where(_slice(where))
+    grouped = view.groupBy(*rows)
+    if columns is None:
+        return grouped.agg(F.count(F.lit(1)).alias("recall_count"))
+    pivoted = grouped.pivot(columns, list(values) if values is not None else None)
+    return pivoted.agg(F.count(F.lit(1))).fillna(0)

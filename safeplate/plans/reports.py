@@ -215,14 +215,31 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Recall records whose date key has no calendar row, and records without a recall date."""
+DIMENSION_LINKS = {"GeographyKey": ("geography_key", "dim_geography"),
+                   "ClassificationKey": ("classification_key", "dim_classification"),
+                   "ProductKey": ("product_key", "dim_product"),
+                   "CompanyKey": ("company_key", "dim_company")}
+
+
+def orphan_keys(spark: SparkSession, root: str, links: list[str] | None = None) -> DataFrame:
+    """Recall records whose date key has no calendar row, and records without a recall date.
+
+    ``links`` adds one ``Orphan <link>`` row per named fact-to-dimension link
+    (see ``DIMENSION_LINKS``): fact rows whose key is null or has no member.
+    """
     star = RecallStar(spark, root)
     days = star.dim_date.select(F.col("date_key").alias("__dk"), F.lit(True).alias("__in"))
     df = star.staged.join(F.broadcast(days), F.col("date_key") == F.col("__dk"), "left")
     one = df.agg(F.count_if(F.col("__in").isNull()).alias("Orphan DateKey"),
                  F.count_if(F.col("recall_date").isNull()).alias("Missing RecallDate"))
-    return one.unpivot([], ["Orphan DateKey", "Missing RecallDate"], "check_type", "orphan_count")
+    out = one.unpivot([], ["Orphan DateKey", "Missing RecallDate"], "check_type", "orphan_count")
+    for link in links or []:
+        key, dim_name = DIMENSION_LINKS[link]
+        dim = getattr(star, dim_name).select(key)
+        missing = star.fact_recalls.select(key).join(dim, key, "left_anti")  # null keys never match
+        out = out.unionByName(missing.agg(F.count(F.lit(1)).alias("orphan_count"))
+                              .select(F.lit(f"Orphan {link}").alias("check_type"), "orphan_count"))
+    return out
 
 
 def taxonomy_distribution(spark: SparkSession, root: str) -> DataFrame:

@@ -64,3 +64,14 @@ def test_quality_reports_shape(spark, odd):
 
 def test_species_fact_has_91_rows(spark, odd):
     assert conformed.build_fact_fsis_species(spark, odd).count() == 91
+
+
+def test_orphan_links_and_breakdowns(spark, odd):
+    from safeplate.plans import measures
+    rows = {r[0]: r[1] for r in reports.orphan_keys(spark, odd, links=list(reports.DIMENSION_LINKS)).collect()}
+    assert rows["Orphan ProductKey"] == 0 and rows["Orphan CompanyKey"] == 0 and rows["Orphan GeographyKey"] == 0
+    total = RecallStar(spark, odd).staged.count()
+    by_source = measures.recalls_by(spark, odd, ["source"]).collect()
+    assert sum(r["recall_count"] for r in by_source) == total
+    wide = measures.recalls_by(spark, odd, ["year"], "source", ["FDA", "FSIS", "RASFF", "UK_FSA"]).collect()
+    assert sum(r["FDA"] + r["FSIS"] + r["RASFF"] + r["UK_FSA"] for r in wide) == total
