@@ -73,9 +73,11 @@ def test_stream_restart_emits_each_number_once(spark, odd):
     out = alerts.read_alert_sink(spark, f"{state}/sink")
     numbers = [r[0] for r in out.select("recall_number").collect()]
     assert len(numbers) == len(set(numbers))
-    expected = (fda.where(alerts.is_class1()).join(ledger, "recall_number", "left_anti")
-                .select("recall_number").distinct().count())
-    assert len(numbers) == expected
+    from safeplate.operators.keys import first_rows
+    expected = first_rows(fda.where(alerts.is_class1()).join(ledger, "recall_number", "left_anti"),
+                          ["recall_number"], ["page_id", "page_pos"]).select(*alerts.STREAM_COLUMNS)
+    assert len(numbers) == expected.count()
+    assert out.exceptAll(expected).count() == 0
 
 
 def test_incremental_load_equals_full_load(spark, odd):
