@@ -28,21 +28,19 @@ def number_rows(df: DataFrame, key: str, order: list[Column | str], partitions:
     """Add ``key`` = 1..n following ``order`` (ties broken arbitrarily).
 
     The rows are range-partitioned on the full order, so every partition
-    holds a balanced slice of consecutive rows, and the result is
-    checkpointed so each row's partition is fixed even if an executor is lost
-    and work is redone.  Each partition is counted, a running sum over those
+    holds a balanced slice of consecutive rows, and they are written once to
+    the shared folder with their partition number, so each row's partition
+    is fixed even if an executor is lost and work is redone.  Each partition is counted, a running sum over those
     few counts gives each partition its offset, and a ``row_number`` inside
     each partition finishes the key.
     """
-    from safeplate.sources.scratch import shared_dir
+    from safeplate.sources.scratch import work_dir
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_dir(spark)
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).persist()
-    fixed = ranged.checkpoint(eager=True)
-    ranged.unpersist()
-    ranged = fixed
+    path = work_dir(spark, "numbered")
+    df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     # one row per partition: a running sum over this small table is cheap
     running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.currentRow)

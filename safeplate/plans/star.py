@@ -189,20 +189,28 @@ class RecallStar:
     CORE_TABLES = ("dim_date", "dim_geography", "dim_classification", "dim_product", "dim_company",
                    "fact_recalls", "fact_health_impact")
 
-    def write(self, out_root: str) -> dict[str, str]:
+    def write(self, out_root: str, parallel_jobs: int = 4) -> dict[str, str]:
         """Write every table as Parquet under ``out_root``; an empty outbreak fact is skipped.
 
-        In the seven core tables the texts ``None`` and ``nan`` are written as null.
+        In the seven core tables the texts ``None`` and ``nan`` are written as
+        null.  Tables are written by up to ``parallel_jobs`` concurrent Spark
+        jobs, so small tables do not leave the cluster idle.
         """
+        from concurrent.futures import ThreadPoolExecutor
+
         from safeplate.sources.landing import null_sentinels
-        written = {}
-        for name, df in self.tables().items():
+
+        def write_one(item):
+            name, df = item
             if name == "fact_health_impact" and df.isEmpty():
-                continue
+                return None
             if name in self.CORE_TABLES:
                 df = null_sentinels(df)
             path = f"{out_root.rstrip('/')}/{name}"
             write_table(df, path)
-            written[name] = path
-        return written
+            return name, path
 
+        tables = self.tables()
+        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+            results = list(pool.map(write_one, tables.items()))
+        return {name: path for name, path in (r for r in results if r is not None)}
