@@ -14,7 +14,6 @@ from safeplate.functions.lookups import (category_product_type, country_region,
                                          rasff_severity, rename_notification_type, uk_severity, us_severity)
 from safeplate.operators import feeds
 from safeplate.operators.facts import FACT_RECALL_COLUMNS
-from safeplate.operators.staging import STAGED_COLUMNS
 from safeplate.plans.star import RecallStar
 from safeplate.sources.tables import read_feed
 
@@ -164,5 +163,3 @@ def fsis_year_totals(spark: SparkSession, root: str) -> DataFrame:
 def build_fact_yearly_summary(spark: SparkSession, root: str) -> DataFrame:
     return RecallStar(spark, root).fact_yearly_summary
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["STAGED_COLUMNS"]

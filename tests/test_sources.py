@@ -3,7 +3,6 @@
 import json
 import tempfile
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from safeplate.sources.landing import (null_sentinels, outbreaks_since, scan_json_feed, scan_latest_snapshot,
