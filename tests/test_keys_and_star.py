@@ -75,3 +75,26 @@ def test_orphan_links_and_breakdowns(spark, odd):
     assert sum(r["recall_count"] for r in by_source) == total
     wide = measures.recalls_by(spark, odd, ["year"], "source", ["FDA", "FSIS", "RASFF", "UK_FSA"]).collect()
     assert sum(r["FDA"] + r["FSIS"] + r["RASFF"] + r["UK_FSA"] for r in wide) == total
+
+
+def test_dim_geography_properties(spark, odd):
+    from safeplate.functions import vocab
+    star = RecallStar(spark, odd)
+    rows = conformed.dim_geography(spark, odd).orderBy("geography_key").collect()
+    assert [r["geography_key"] for r in rows] == list(range(1, len(rows) + 1))
+    states = [r for r in rows if r["state"] is not None]
+    assert all(r["country"] == "United States" and r["country_code"] == "USA" and r["region"] == "USA"
+               for r in states)
+    stateless_us = [r for r in rows if r["state"] is None and r["country_code"] == "USA"]
+    assert len(stateless_us) == 1 and stateless_us[0]["geography_key"] == len(states) + 1
+    names = [r["country"] for r in rows if r["state"] is None and r["country_code"] != "USA"]
+    assert len(names) == len(set(names))
+    assert not any("," in n or n in ("", "None") for n in names)
+    if star.uk.count() > 0:
+        assert "United Kingdom" in names
+    for r in rows:
+        if r["state"] is None and r["country_code"] != "USA":
+            assert r["is_eu_member"] == (r["country"] in vocab.EU_COUNTRIES)
+            assert r["is_efta"] == (r["country"] in vocab.EFTA_COUNTRIES)
+    fact = star.fact_recalls
+    assert fact.where("geography_key IS NULL AND source <> 'UK_FSA'").count() == 0
