@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safeplate.llm.tables import read_corpus
+from safeplate.llm.tables import bounded_sample, read_corpus
 
 DIMENSIONS = 1024
 RUN = 3
@@ -69,8 +69,6 @@ def learn_profiles(labelled: DataFrame, max_rows: int = 20_000) -> dict[str, np.
     text. The texts are summed where they lie; only one vector per language comes back.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    share = min(1.0, max_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < round(share * (1 << 20)))
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vectors, totals = LetterVectors(), {}
@@ -82,7 +80,7 @@ def learn_profiles(labelled: DataFrame, max_rows: int = 20_000) -> dict[str, np.
         for lang, total in totals.items():
             yield pd.DataFrame({"lang": lang, "place": np.arange(DIMENSIONS), "part": np.round(total * 2**20)})
 
-    parts = chosen.mapInPandas(sums, "lang string, place int, part double")
+    parts = bounded_sample(known, "text", max_rows).mapInPandas(sums, "lang string, place int, part double")
     summed = parts.groupBy("lang", "place").agg(F.sum("part").alias("part"))
     rows = summed.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "part"))).alias("parts"))
     return {r["lang"]: np.array([p["part"] for p in r["parts"]]) / 2**20 for r in rows.orderBy("lang").collect()}

@@ -24,6 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """All of ``rows``, or about ``max_rows`` of them chosen by the hash of ``key`` when there are more.
+
+    Only for fitting models; the same rows give the same sample in every run.
+    """
+    share = min(1.0, max_rows / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < round(share * (1 << 20)))
+
+
 def running_total(rows: DataFrame, group: list[str], order: list[Column], value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of the whole number ``value`` over all earlier rows of the same group.
 
