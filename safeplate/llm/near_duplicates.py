@@ -5,8 +5,8 @@ the corpus (TF-IDF). Improved consistent weighted sampling draws a sample that t
 probability equal to their weighted Jaccard similarity. Documents that share a band of samples are compared in
 full, and links of 0.8 or more join them into groups.
 
-Equal texts are compared once. In a bucket, each text is compared with two others that all members share, picked
-anew for each band, so the number of comparisons grows with the number of texts and never with its square.
+Equal texts are compared once. In a bucket, each text is compared with the few members that are nearest to most
+others, so the number of comparisons grows with the number of texts and never with its square.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safeplate.llm.shingles import SHINGLE, WORD
@@ -24,6 +24,8 @@ from safeplate.llm.tables import read_corpus, stored
 
 #: A band is shared if all its samples are. At similarity 0.8, 0.3 % of pairs share no band; at 0.85, 0.05 %.
 BANDS, SAMPLES = 8, 3
+#: Members of a bucket that all others are compared with.
+HUBS = 5
 #: Document frequencies are kept for so many hash values of words, whatever the size of the vocabulary.
 WORD_CLASSES = 1 << 16
 #: Shingles that are sampled at once.
@@ -160,17 +162,20 @@ def sign_documents(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 def candidate_pairs(texts: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b`` of texts (``text_id`` and ``bands``) to compare.
 
-    In each bucket every member is paired with the two members that come first and last in an order of the
-    bucket's own. Both are found with partial sums, so a bucket may hold any share of the texts.
+    In each bucket, every member is paired with the ``HUBS`` members that share buckets with most other texts.
+    Buckets of up to ``HUBS`` + 1 texts are so compared in full. In larger ones the text that the others were
+    copied from is such a hub, as it is nearer to each copy than the copies are to each other. A bucket may hold any
+    share of the texts: sizes are partial sums, and hubs are picked before the members are moved.
     """
     members = texts.select("text_id", F.explode("bands").alias("band"))
-    place = F.struct(F.xxhash64("text_id", "band"), "text_id")
-    shared = (members.groupBy(F.col("band").alias("bucket"))
-              .agg(F.min(place)["text_id"].alias("first"), F.max(place)["text_id"].alias("last"))
-              .where(F.col("first") != F.col("last")))
-    return (members.join(shared, F.col("band") == F.col("bucket"))
-            .select("text_id", F.explode(F.array("first", "last")).alias("other")).where("text_id != other")
-            .select(F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b")).distinct())
+    sizes = members.groupBy(F.col("band").alias("bucket")).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = stored(members.join(sizes, F.col("band") == F.col("bucket")).drop("bucket"), "shared-buckets")
+    mates = shared.groupBy("text_id").agg(F.sum("size").alias("mates"))
+    order = Window.partitionBy("band").orderBy(F.desc("mates"), F.xxhash64("text_id"), "text_id")
+    hubs = (shared.join(mates, "text_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
+            .select("band", F.col("text_id").alias("hub")))
+    return (shared.join(hubs, "band").where("text_id != hub")
+            .select(F.least("text_id", "hub").alias("a"), F.greatest("text_id", "hub").alias("b")).distinct())
 
 
 def weighted_jaccard(a: np.ndarray, b: np.ndarray, rarity: np.ndarray) -> float:

@@ -164,6 +164,12 @@ def judge_quality(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     return judged.select(*measured.columns, "kept")
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with all their columns as they are."""
+    judged = judge_quality(docs.select("text", "lang", "source", F.struct(*docs.columns).alias("__row")), keep_text=False)
+    return judged.where("kept").select("__row.*")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics and verdict for every document."""
     docs = read_corpus(spark, root, "documents").select("doc_id", "lang", "source", "text")
