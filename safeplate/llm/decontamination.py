@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safeplate.llm.shingles import shingle_hashes, word_hashes
-from safeplate.llm.tables import read_corpus, stored
+from safeplate.llm.tables import read_corpus, stored, without
 
 BITS = 64
 
@@ -94,7 +94,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, radius: int = 7,
     """``docs`` without the documents that hold a benchmark item; all others stay as they are."""
     held = stored(find_contamination(docs, benchmark, radius, min_similarity).select(F.col("doc_id").alias("__id"))
                   .distinct(), "contaminated")
-    return docs.join(held, F.col("doc_id") == F.col("__id"), "left_anti")
+    return without(docs, "doc_id", held, "__id")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

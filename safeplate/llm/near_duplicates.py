@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safeplate.llm.shingles import SHINGLE, WORD
-from safeplate.llm.tables import read_corpus, stored
+from safeplate.llm.tables import likely_in, read_corpus, stored, without
 
 #: A band is shared if all its samples are. At similarity 0.8, 0.3 % of pairs share no band; at 0.85, 0.05 %.
 BANDS, SAMPLES = 8, 3
@@ -189,10 +189,11 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray, rarity: np.ndarray) -> float:
 def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, min_similarity: float) -> DataFrame:
     """The pairs whose weighted Jaccard similarity is high enough, with it.
 
-    ``docs`` has ``doc_id`` and ``words``. Only documents that are in a pair are moved to be compared.
+    ``docs`` has ``doc_id`` and ``text``. Only documents that are in a pair are moved to be compared.
     """
-    named = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    texts = stored(docs.join(named, F.col("doc_id") == F.col("text_id")).select("text_id", "words")
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "compared")
+    texts = stored(likely_in(docs, "doc_id", named, "text_id").select("doc_id", words_as_numbers("text").alias("words"))
+                   .join(named, F.col("doc_id") == F.col("text_id")).select("text_id", "words")
                    .dropDuplicates(["text_id"]), "compared-texts")
     both = (pairs.join(texts.toDF("a", "words_a"), "a").join(texts.toDF("b", "words_b"), "b"))
 
@@ -239,7 +240,7 @@ def group_near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataF
     texts = stored(signed.where(F.col("digest").isNotNull()).groupBy("digest")
                    .agg(F.min("doc_id").alias("text_id"), F.first("bands").alias("bands")), "texts")
     pairs = stored(candidate_pairs(texts), "pairs")
-    groups = connected_groups(similar_pairs(pairs, read, rarity, min_similarity))
+    groups = connected_groups(similar_pairs(pairs, docs, rarity, min_similarity))
     named = texts.select(F.col("digest").alias("same"), "text_id").join(groups, F.col("text_id") == F.col("node"), "left")
     return (signed.join(named, F.col("digest") == F.col("same"), "left")
             .select("doc_id", F.coalesce("root", "text_id", "doc_id").alias("group_id")))
@@ -249,7 +250,7 @@ def drop_near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFr
     """``docs`` with one document of each group, the one with the smallest ``doc_id``; its columns stay as they are."""
     others = stored(group_near_duplicates(docs, min_similarity).where("doc_id != group_id")
                     .select(F.col("doc_id").alias("__id")).distinct(), "near-duplicates")
-    return docs.join(others, F.col("doc_id") == F.col("__id"), "left_anti")
+    return without(docs, "doc_id", others, "__id")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
