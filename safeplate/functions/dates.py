@@ -47,38 +47,27 @@ def date_key(col: Column | str) -> Column:
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
 
 
-def parse_timestamp(col: Column | str, patterns: list[str]) -> Column:
-    """First pattern that parses the whole text, as a timestamp without time zone."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(p)).cast("timestamp_ntz") for p in patterns])
+def _clock(iso: Column) -> Column:
+    """ISO text as a timestamp without time zone, whatever the session's zone; null if there is no such time."""
+    return iso.try_cast("timestamp_ntz")
 
 
 def parse_legacy_notification_date(col: Column | str) -> Column:
     """Older EU worksheet date: ``yyyy-MM-dd`` with an optional ``HH:mm:ss``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(
-        c.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"),
-        parse_timestamp(c, ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"]),
-    )
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"), _clock(c))
 
 
 def parse_current_notification_date(col: Column | str) -> Column:
     """Current EU worksheet date: only ``dd-MM-yyyy HH:mm:ss``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(
-        c.rlike(r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}$"),
-        parse_timestamp(c, ["dd-MM-yyyy HH:mm:ss"]),
-    )
+    day_first = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}:\d{2}:\d{2})$"
+    return F.when(c.rlike(day_first), _clock(F.regexp_replace(c, day_first, "$3-$2-$1 $4")))
 
 
 def parse_alert_created(col: Column | str) -> Column:
     """UK alert creation time: a date or a date-time; a trailing ``Z`` is dropped, the clock kept."""
     c = F.col(col) if isinstance(col, str) else col
     s = F.regexp_replace(F.trim(c), r"Z$", "")
-    return F.coalesce(
-        F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"),
-               parse_timestamp(s, ["yyyy-MM-dd'T'HH:mm:ss.SSSSSSSSS", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-                                   "yyyy-MM-dd'T'HH:mm:ss.SSS", "yyyy-MM-dd'T'HH:mm:ss"])),
-        F.when(s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), parse_timestamp(s, ["yyyy-MM-dd HH:mm:ss"])),
-        F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), parse_timestamp(s, ["yyyy-MM-dd"])),
-    )
+    known = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,9})?| \d{2}:\d{2}:\d{2})?$"
+    return F.when(s.rlike(known), _clock(s))

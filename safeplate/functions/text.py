@@ -38,7 +38,7 @@ def strip_control_chars(col: Column | str) -> Column:
 
 
 def first_json_label(col: Column | str) -> Column:
-    """A label that may hold a JSON array written as text counts as its first element."""
+    """A label that holds a JSON array written as text counts as its first element; any other text stays."""
     c = _c(col)
-    parsed = F.try_element_at(F.from_json(c, "array<string>"), F.lit(1))
-    return F.when(F.trim(c).startswith("["), parsed).otherwise(c)
+    is_array = F.trim(c).startswith("[") & F.get_json_object(c, "$").isNotNull()
+    return F.when(is_array, F.try_element_at(F.from_json(c, "array<string>"), F.lit(1))).otherwise(c)

@@ -39,7 +39,7 @@ def resolve_classification(staged: DataFrame, dim_cls: DataFrame, default_key: i
         .otherwise("").alias("__cls_b"),
         F.col("classification_key").alias("__ck"))
     keyed = classification_join_keys(staged)
-    joined = keyed.join(F.broadcast(dim), (keyed["source"] == dim["__src"]) & (keyed["__cls_a"] == dim["__cls_a"])
+    joined = keyed.join(dim, (keyed["source"] == dim["__src"]) & (keyed["__cls_a"] == dim["__cls_a"])
                         & (keyed["__cls_b"] == dim["__cls_b"]), "left")
     key = F.coalesce(F.col("__ck"), F.lit(default_key).cast("long")) if default_key is not None else F.col("__ck")
     return (joined.withColumn("classification_key", key)
@@ -73,9 +73,9 @@ def resolve_geography(staged: DataFrame, dim_geo: DataFrame) -> DataFrame:
           .withColumn("__oc", F.when(src == "FDA", F.col("__fda_c"))
                       .when((src == "RASFF") & ~F.coalesce(F.col("origin_text").contains(","), F.lit(False)),
                             F.col("origin_text"))))
-    df = (df.join(F.broadcast(states), "__st", "left")
-          .join(F.broadcast(place_c), "__pc", "left")
-          .join(F.broadcast(origin_c), "__oc", "left")
+    df = (df.join(states, "__st", "left")
+          .join(place_c, "__pc", "left")
+          .join(origin_c, "__oc", "left")
           .join(F.broadcast(us), how="cross"))
     place = (F.when(src == "FDA", F.coalesce(F.col("__state_key"), F.col("__us_key")))
              .when(src == "FSIS", F.col("__us_key"))
@@ -156,7 +156,7 @@ def fact_fsis_species(cells: DataFrame) -> DataFrame:
     out = (spine.join(counts, ["row", "col"], "left").join(pounds, ["row", "col"], "left")
            .select("year", "species_pos", "species",
                    F.coalesce(F.col("__count"), F.lit(0)).cast("bigint").alias("recall_count"),
-                   F.when(F.col("__lb") > 0, F.col("__lb")).cast("bigint").alias("pounds_recalled")))
+                   F.col("__lb").cast("bigint").alias("pounds_recalled")))
     return (out.withColumn("fsis_species_key", ((F.col("year") - 2012) * 7 + F.col("species_pos") + 1).cast("long"))
             .select("fsis_species_key", "year", "species", "recall_count", "pounds_recalled"))
 

@@ -155,7 +155,7 @@ def load_cdc_outbreaks(raw: DataFrame) -> DataFrame:
                 F.col("cdcid").alias("outbreak_id"),
                 year.alias("year"),
                 month.alias("month"),
-                F.when(year.isNotNull() & (year != 0), year * 10000 + month * 100 + 1).cast("int").alias("date_key"),
+                F.when(year.isNotNull() & (year != 0), year.cast("long") * 10000 + month.cast("long") * 100 + 1).try_cast("int").alias("date_key"),
                 "state",
                 _count("illnesses").alias("illnesses"),
                 _count("hospitalizations").alias("hospitalizations"),
@@ -184,7 +184,7 @@ def age_in_years(age_col, unit_col):
     years = (F.when(unit.contains("month"), age / 12)
              .when(unit.contains("day"), age / 365)
              .otherwise(age))
-    return F.when(valid, F.when(years >= 0, F.floor(years)).otherwise(F.ceil(years))).cast("int")
+    return F.when(valid, F.when(years >= 0, F.floor(years)).otherwise(F.ceil(years))).try_cast("int")
 
 
 ADVERSE_COLUMNS = ["report_number", "date_key", "year", "month", "industry_code", "industry_category",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from safeplate.functions.lookups import rasff_severity
 from safeplate.functions.text import strip_ws
 from safeplate.operators import feeds
 from safeplate.plans.reports import _year
-from safeplate.plans.star import RecallStar
+from safeplate.plans.star import RecallStar, WrittenStar
+from safeplate.sources.scratch import work_dir
 from safeplate.sources.tables import read_feed
 
 
@@ -164,7 +167,11 @@ def severity_mix_by_source_year(spark: SparkSession, root: str) -> DataFrame:
 
 def vw_recalls_analysis(spark: SparkSession, root: str, register: bool = True) -> DataFrame:
     """The recall fact joined to geography in two roles, classification, product, company and calendar."""
-    star = RecallStar(spark, root)
+    return recalls_view(RecallStar(spark, root), register)
+
+
+def recalls_view(star: RecallStar | WrittenStar, register: bool = True) -> DataFrame:
+    """The denormalized recall view over a warehouse that is built or opened."""
     geo = star.dim_geography
     place = geo.select(F.col("geography_key"), F.col("country"), F.col("country_code"), F.col("state"),
                        F.col("region"), F.col("is_eu_member"), F.col("is_efta"))
@@ -179,10 +186,10 @@ def vw_recalls_analysis(spark: SparkSession, root: str, register: bool = True) -
                                    F.col("state").alias("company_state"))
     cal = star.dim_date.select("date_key", "year", "quarter", "month", "month_name", "week_of_year")
     f = star.fact_recalls
-    # geography, classification and the calendar are bounded; product and company grow with the feeds
-    v = (f.join(F.broadcast(place), "geography_key", "left")
-         .join(F.broadcast(origin), "origin_geography_key", "left")
-         .join(F.broadcast(cls), "classification_key", "left")
+    # only the calendar is bounded; the other dimensions come from free text and grow with the feeds
+    v = (f.join(place, "geography_key", "left")
+         .join(origin, "origin_geography_key", "left")
+         .join(cls, "classification_key", "left")
          .join(prod, "product_key", "left"))
     # company key 1 carries every non-FDA recall: join it to its single member by broadcast
     fallback = v.where(F.col("company_key") == 1).join(F.broadcast(comp.where(F.col("company_key") == 1)),
@@ -205,7 +212,11 @@ def vw_recalls_analysis(spark: SparkSession, root: str, register: bool = True) -
 
 def vw_health_impact_analysis(spark: SparkSession, root: str, register: bool = True) -> DataFrame:
     """Every outbreak column except the date key, plus quarter, month name and ISO week from the calendar."""
-    star = RecallStar(spark, root)
+    return health_view(RecallStar(spark, root), register)
+
+
+def health_view(star: RecallStar | WrittenStar, register: bool = True) -> DataFrame:
+    """The outbreak view over a warehouse that is built or opened."""
     cal = star.dim_date.select("date_key", "quarter", "month_name", "week_of_year")
     o = star.outbreaks
     out = o.join(F.broadcast(cal), "date_key", "left").select(
@@ -215,14 +226,21 @@ def vw_health_impact_analysis(spark: SparkSession, root: str, register: bool = T
     return out
 
 
-def register_star(spark: SparkSession, root: str) -> list[str]:
-    """Expose the warehouse tables and both views to SQL as temporary views."""
-    star = RecallStar(spark, root)
-    names = []
+def open_warehouse(spark: SparkSession, folder: str) -> list[str]:
+    """Expose the tables written to ``folder`` and both views to SQL, without the feeds; returns their names."""
+    star = WrittenStar(spark, folder)
     for name, df in star.tables().items():
         df.createOrReplaceTempView(name)
-        names.append(name)
-    vw_recalls_analysis(spark, root)
-    vw_health_impact_analysis(spark, root)
-    return names + ["vw_recalls_analysis", "vw_health_impact_analysis"]
-
+    recalls_view(star)
+    health_view(star)
+    return [*star.tables(), "vw_recalls_analysis", "vw_health_impact_analysis"]
+
+
+def register_star(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the warehouse, open it from its files and list what SQL users can query, with row counts."""
+    folder = folder or work_dir(spark, "warehouse")
+    RecallStar(spark, root).write(folder)
+    counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("name"), F.lit("view" if name.startswith("vw_") else "table").alias("kind"), "row_count")
+              for name in open_warehouse(spark, folder)]
+    return reduce(DataFrame.unionByName, counts)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from safeplate.functions.classify import DEFAULT_RULES, HazardRules
 from safeplate.operators import dimensions, facts, feeds, staging
 from safeplate.sources.scratch import work_dir
-from safeplate.sources.tables import read_feed, write_table
+from safeplate.sources.tables import FEED_SCHEMAS, landed_files, literal_table, path_exists, read_feed, write_table
 
 
-# Tables already materialized, per Spark application, feed folder, rule set and table name.
+# Tables already materialized, per Spark application, feed folder and its files, rule set and table name.
 _MATERIALIZED: dict[tuple, DataFrame] = {}
 
 
@@ -33,8 +33,8 @@ class RecallStar:
     cuts their lineage, so later plans stay small, scans of them prune
     columns and push filters down, adaptive execution sees their real sizes,
     and a lost executor does not force a recomputation from the raw feeds.
-    Within one Spark application each table is built once per feed folder and
-    shared by every job that asks for it.
+    Within one Spark application each table is built once for the files in the
+    feed folder and shared by every job that asks for it.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: HazardRules = DEFAULT_RULES,
@@ -46,7 +46,7 @@ class RecallStar:
         self.last_year = last_year
 
     def _keep(self, name: str, build) -> DataFrame:
-        key = (self.spark.sparkContext.applicationId, self.root, id(self.rules), name)
+        key = (self.spark.sparkContext.applicationId, self.root, self._landed, repr(self.rules), name)
         kept = _MATERIALIZED.get(key)
         if kept is None:
             path = work_dir(self.spark, f"star-{name}")
@@ -55,6 +55,11 @@ class RecallStar:
             _MATERIALIZED[key] = kept
         return kept
 
+    @cached_property
+    def _landed(self) -> str:
+        """What the feed folder holds; a changed feed is loaded again."""
+        return landed_files(self.spark, self.root)
+
     # ---- raw feeds -------------------------------------------------------
     def raw(self, name: str, required: bool = True) -> DataFrame:
         return read_feed(self.spark, self.root, name, required=required)
@@ -169,7 +174,7 @@ class RecallStar:
         keyed = facts.resolve_classification(self.staged_lookup, self.dim_classification)
         dim = self.dim_classification.select(
             F.col("classification_key"), "usa_class_level", "severity_level", "severity_score")
-        return keyed.join(F.broadcast(dim), "classification_key", "left")
+        return keyed.join(dim, "classification_key", "left")
 
     def tables(self) -> dict[str, DataFrame]:
         """Every warehouse table by name."""
@@ -214,3 +219,31 @@ class RecallStar:
         with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
             results = list(pool.map(write_one, tables.items()))
         return {name: path for name, path in (r for r in results if r is not None)}
+
+
+class WrittenStar:
+    """The tables of a warehouse that ``RecallStar.write`` wrote to ``folder``, read from its files alone."""
+
+    TABLES = ("dim_date", "dim_geography", "dim_classification", "dim_product", "dim_company", "fact_recalls",
+              "fact_health_impact", "fact_adverse_events", "fact_fsis_species", "fact_yearly_summary")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in self.TABLES:
+            raise AttributeError(name)
+        path = f"{self.folder}/{name}"
+        if name == "fact_health_impact" and not path_exists(self.spark, path):  # not written when empty
+            none = literal_table(self.spark, [], FEED_SCHEMAS["cdc_outbreaks"])
+            return feeds.load_cdc_outbreaks(none).withColumn("health_impact_key", F.lit(0).cast("long"))
+        return self.spark.read.parquet(path)
+
+    @property
+    def outbreaks(self) -> DataFrame:
+        return self.fact_health_impact.drop("health_impact_key")
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Every warehouse table by name."""
+        return {name: getattr(self, name) for name in self.TABLES}

@@ -23,7 +23,7 @@ def scan_json_feed(spark: SparkSession, paths: str | list[str], schema: T.Struct
 
     ``envelope=None`` reads bare arrays only; otherwise a document may be an
     envelope object or a bare array.  ``position`` is the 0-based place of the
-    record in its document.
+    record in its document.  A file that is not JSON fails the job, so no page is lost unseen.
     """
     docs = spark.read.text(paths, wholetext=True).select(
         F.input_file_name().alias("source_file"), F.col("value").alias("doc"))
@@ -33,6 +33,8 @@ def scan_json_feed(spark: SparkSession, paths: str | list[str], schema: T.Struct
     if envelope:
         wrapped = F.from_json(F.col("doc"), T.StructType([T.StructField(envelope, array_type)]))[envelope]
         records = F.when(F.ltrim(F.col("doc")).startswith("["), bare).otherwise(wrapped)
+    broken = (F.trim("doc") != "") & F.get_json_object("doc", "$").isNull()
+    records = F.when(broken, F.raise_error(F.concat(F.lit("not a JSON document: "), "source_file"))).otherwise(records)
     exploded = docs.select("source_file", F.posexplode_outer(records).alias("position", "record"))
     out = exploded.where(F.col("record").isNotNull()).select("source_file", "position", "record.*")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,8 +8,6 @@ never has to infer types from the data.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -78,11 +76,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the cluster file system."""
-    if "://" not in path and os.path.exists(path):
-        return True
     return _exists(spark, path)
 
 
+def landed_files(spark: SparkSession, root: str) -> str:
+    """Names, sizes and modification times of the files of all feeds under ``root``."""
+    jvm, listed = spark.sparkContext._jvm, []
+    for name in FEED_SCHEMAS:
+        if path_exists(spark, table_path(root, name)):
+            path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+            fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            listed += [f"{x.getPath()} {x.getLen()} {x.getModificationTime()}" for x in fs.listStatus(path)]
+    return "\n".join(listed)
+
+
 def read_feed(spark: SparkSession, root: str, name: str, required: bool = True) -> DataFrame:
     """A landed feed with its declared schema.  An absent optional feed is empty."""
     schema = FEED_SCHEMAS[name]
