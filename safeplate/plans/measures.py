@@ -194,10 +194,10 @@ def yearly_summary_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- time intelligence ---------------------------------------------------
 
-def _daily(star: RecallStar, where: Mapping[str, object] | None = None) -> DataFrame:
-    """Records per calendar day (grouped before any window)."""
+def _daily(star: RecallStar, where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Records per calendar day, and per value of the staged columns ``by`` (grouped before any window)."""
     df = in_calendar(star, star.staged).where(_slice(where))
-    return df.groupBy("date_key").agg(F.count(F.lit(1)).alias("n"))
+    return df.groupBy("date_key", *by).agg(F.count(F.lit(1)).alias("n"))
 
 
 def _month_spine(star: RecallStar) -> DataFrame:
@@ -205,13 +205,22 @@ def _month_spine(star: RecallStar) -> DataFrame:
 
 
 def recalls_yoy(spark: SparkSession, root: str, grain: str = "month",
-                where: Mapping[str, object] | None = None) -> DataFrame:
-    """Counts per period with the same period a year earlier, year-over-year growth and a trend arrow."""
+                where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Counts per period with the same period a year earlier, year-over-year growth and a trend arrow.
+
+    ``by`` names staged columns, such as ``source``, to count apart; each value gets every period.
+    """
     star = RecallStar(spark, root)
-    keys = {"month": ["year", "month"], "quarter": ["year", "quarter"], "year": ["year"]}[grain]
+    periods = {"month": ["year", "month"], "quarter": ["year", "quarter"], "year": ["year"]}[grain]
     days = star.dim_date.select("date_key", "year", "month", "quarter")
-    counts = _daily(star, where).join(F.broadcast(days), "date_key").groupBy(*keys).agg(F.sum("n").alias("recalls"))
-    spine = star.dim_date.select(*keys).distinct()
+    keys = [*by, *periods]
+    counts = (_daily(star, where, by).join(F.broadcast(days), "date_key").groupBy(*keys)
+              .agg(F.sum("n").alias("recalls")))
+    if by:
+        counts = counts.na.fill("(none)", list(by))
+    spine = star.dim_date.select(*periods).distinct()
+    if by:
+        spine = counts.select(*by).distinct().crossJoin(F.broadcast(spine))  # one calendar for each value
     cur = spine.join(counts, keys, "left").withColumn("recalls", F.coalesce("recalls", F.lit(0)).cast("bigint"))
     prior = counts.select(*[(F.col("year") + 1).alias("year") if k == "year" else F.col(k) for k in keys],
                           F.col("recalls").alias("prior_recalls"))

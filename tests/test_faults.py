@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from safeplate.functions import dates, text
 from safeplate.operators import facts, feeds
-from safeplate.plans import analytics
+from safeplate.plans import analytics, measures
 from safeplate.plans.star import RecallStar, WrittenStar
 from safeplate.sources.landing import scan_json_feed
 from safeplate.sources.tables import FEED_SCHEMAS
@@ -94,3 +94,9 @@ def test_written_warehouse_opens_without_the_feeds(spark, sf001, tmp_path):
     assert {n: spark.table(n).count() for n in names} == built and len(names) == 12
     assert built["fact_recalls"] == built["vw_recalls_analysis"] > 0
     assert WrittenStar(spark, f"{tmp_path}/none").outbreaks.count() == 0
+
+
+def test_year_over_year_by_source_adds_up(spark, sf001):
+    apart = measures.recalls_yoy(spark, sf001, "year", by=["source"]).groupBy("year").agg(F.sum("recalls").alias("recalls"))
+    whole = measures.recalls_yoy(spark, sf001, "year").select("year", "recalls")
+    assert sorted(map(tuple, apart.collect())) == sorted(map(tuple, whole.collect()))
