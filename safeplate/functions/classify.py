@@ -3,9 +3,8 @@
 Matching is plain substring search in the lower-cased reason, with no word
 boundaries.  The first step that matches wins, and inside a step the earliest
 keyword of the list wins wherever it sits in the text.  The whole cascade is
-compiled into one ``CASE WHEN`` that yields a rule number, and the rule number
-picks the three labels from a literal array.  It runs row by row on the
-executors, needs no shuffle, and stays in generated JVM code.
+one fold over a literal array of keywords that yields a rule number, and a
+small broadcast table gives the rule's three labels.  No shuffle is needed.
 """
 
 from __future__ import annotations
