@@ -102,7 +102,7 @@ def dim_classification(fda: DataFrame, fsis_raw: DataFrame, rasff: DataFrame, uk
                         "notification_type", "risk_decision", "severity_level", "severity_score")
 
 
-def dim_product(staged: DataFrame, fda: DataFrame, fsis: DataFrame, rasff: DataFrame, uk: DataFrame) -> DataFrame:
+def dim_product(fda: DataFrame, fsis: DataFrame, rasff: DataFrame, uk: DataFrame) -> DataFrame:
     """One member per source and 200-character product text, with name, keyword category and type."""
     fda_first = first_rows(
         fda.where(F.col("product_description").isNotNull() & (F.col("product_description") != ""))

@@ -92,13 +92,18 @@ def resolve_product(staged: DataFrame, dim_prod: DataFrame, default_key: int | N
 
     The product dimension grows with the data, so this is a regular join that
     adaptive execution may turn into a broadcast at run time; hot product
-    texts are split by the adaptive skew-join handling.
+    texts are split by the adaptive skew-join handling.  Records without a
+    text would all meet in one shuffle partition, so they take their source's
+    member, or ``default_key``, from a table of one row per source.
     """
     dim = dim_prod.select(F.col("source").alias("__ps"), F.col("product_text").alias("__pt"),
                           F.col("product_key").alias("__pk"))
-    j = staged.join(dim, (staged["source"] == dim["__ps"]) & staged["product_text"].eqNullSafe(dim["__pt"]), "left")
+    named, nameless = staged.where(F.col("product_text").isNotNull()), staged.where(F.col("product_text").isNull())
+    joined = (named.join(dim, (F.col("source") == F.col("__ps")) & (F.col("product_text") == F.col("__pt")), "left")
+              .unionByName(nameless.join(F.broadcast(dim.where(F.col("__pt").isNull())),
+                                         F.col("source") == F.col("__ps"), "left")))
     key = F.coalesce(F.col("__pk"), F.lit(default_key).cast("long")) if default_key is not None else F.col("__pk")
-    return j.withColumn("product_key", key).drop("__ps", "__pt", "__pk")
+    return joined.withColumn("product_key", key).drop("__ps", "__pt", "__pk")
 
 
 def resolve_company(staged: DataFrame, dim_comp: DataFrame, default_key: int | None = 1) -> DataFrame:
@@ -126,14 +131,14 @@ def fact_recalls(classified: DataFrame, dim_geo: DataFrame, dim_cls: DataFrame,
                  dim_comp: DataFrame) -> DataFrame:
     """One recall fact row per staged record with five dimension keys and the hazard taxonomy.
 
-    ``classified`` is the staged table with the hazard levels already added
-    (see :func:`safeplate.functions.classify.classify_reasons`).
+    ``classified`` is the staged table with ``recall_key`` and the hazard levels already added
+    (see :func:`number_recalls` and :func:`safeplate.functions.classify.classify_reasons`).
     """
     df = resolve_geography(classified, dim_geo)
     df = resolve_classification(df, dim_cls)
     df = resolve_company(df, dim_comp)
     df = resolve_product(df, dim_prod)
-    return number_recalls(df).select(*FACT_RECALL_COLUMNS)
+    return df.select(*FACT_RECALL_COLUMNS)
 
 
 def fact_fsis_species(cells: DataFrame) -> DataFrame:

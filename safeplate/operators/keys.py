@@ -1,14 +1,15 @@
 """Surrogate keys and first-occurrence selection without a global single-task sort.
 
 ``number_rows`` gives dense keys 1..n in a total order: the rows are range
-partitioned on the order, each partition is counted, and offsets from a
-running sum over the partition counts are added to a ``row_number`` inside
-each partition.  Only the table of partition counts is ever ordered in one
-task; the rows themselves stay spread over the cluster.
+partitioned and sorted, and written once with their partition and place in it.
+Only the counts of the partitions are added up outside the cluster; reading
+the keys back takes neither a shuffle nor a sort.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,23 +30,21 @@ def number_rows(df: DataFrame, key: str, order: list[Column | str], partitions:
 
     The rows are range-partitioned on the full order, so every partition
     holds a balanced slice of consecutive rows, and they are written once to
-    the shared folder with their partition number, so each row's partition
-    is fixed even if an executor is lost and work is redone.  Each partition is counted, a running sum over those
-    few counts gives each partition its offset, and a ``row_number`` inside
-    each partition finishes the key.
+    the shared folder with their place, so each key is fixed even if an
+    executor is lost and work is redone.  A key is the place in its partition
+    plus the number of rows in the partitions before it.
     """
     from safeplate.sources.scratch import work_dir
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = work_dir(spark, "numbered")
-    df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).write.parquet(path)
-    ranged = spark.read.parquet(path)
-    counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    # one row per partition: a running sum over this small table is cheap
-    running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select("__part", (F.sum("__n").over(running) - F.col("__n")).alias("__off"))
-    inner = Window.partitionBy("__part").orderBy(*order)
-    return (ranged.join(F.broadcast(offsets), "__part")
-            .withColumn(key, (F.col("__off") + F.row_number().over(inner)).cast("long"))
-            .drop("__part", "__off"))
+    # the id holds the partition above bit 33 and the row's place in the partition below it
+    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .withColumn("__place", F.monotonically_increasing_id()).write.parquet(path))
+    placed = spark.read.parquet(path)
+    part = F.shiftright("__place", 33).cast("int")
+    counts = dict(placed.groupBy(part).count().collect())  # one row per partition
+    before = [0, *accumulate(counts.get(i, 0) for i in range(max(counts, default=0)))]
+    place = F.col("__place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn(key, F.get(F.lit(before).cast("array<bigint>"), part) + place + 1).drop("__place")

@@ -15,7 +15,8 @@ from safeplate.functions.lookups import (category_product_type, country_region,
 from safeplate.operators import feeds
 from safeplate.operators.facts import FACT_RECALL_COLUMNS
 from safeplate.plans.star import RecallStar
-from safeplate.sources.tables import read_feed
+from safeplate.sources.scratch import work_dir
+from safeplate.sources.tables import read_feed, write_table
 
 
 def load_fda_enforcement(spark: SparkSession, root: str) -> DataFrame:
@@ -148,18 +149,28 @@ def fact_recalls(spark: SparkSession, root: str) -> DataFrame:
     return RecallStar(spark, root).fact_recalls.select(*FACT_RECALL_COLUMNS)
 
 
-def build_fact_adverse_events(spark: SparkSession, root: str) -> DataFrame:
-    return RecallStar(spark, root).adverse_events.select(*feeds.ADVERSE_COLUMNS)
+def _written(spark: SparkSession, df: DataFrame, name: str, out: str | None) -> DataFrame:
+    """``df`` written as the table ``name`` under ``out``, or under a new shared folder, and read back."""
+    path = f"{(out or work_dir(spark, 'facts')).rstrip('/')}/{name}"
+    write_table(df, path)
+    return spark.read.parquet(path)
 
 
-def build_fact_fsis_species(spark: SparkSession, root: str) -> DataFrame:
-    return RecallStar(spark, root).fact_fsis_species
+def build_fact_adverse_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Number the food adverse-event reports, write them as ``fact_adverse_events`` and return their columns."""
+    fact = _written(spark, RecallStar(spark, root).fact_adverse_events, "fact_adverse_events", out)
+    return fact.select(*feeds.ADVERSE_COLUMNS)
+
+
+def build_fact_fsis_species(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write FSIS recalls and pounds per year and species as ``fact_fsis_species``."""
+    return _written(spark, RecallStar(spark, root).fact_fsis_species, "fact_fsis_species", out)
 
 
 def fsis_year_totals(spark: SparkSession, root: str) -> DataFrame:
     return RecallStar(spark, root).fsis_year_totals
 
 
-def build_fact_yearly_summary(spark: SparkSession, root: str) -> DataFrame:
-    return RecallStar(spark, root).fact_yearly_summary
-
+def build_fact_yearly_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write recall counts per year, source and hazard as ``fact_yearly_summary``."""
+    return _written(spark, RecallStar(spark, root).fact_yearly_summary, "fact_yearly_summary", out)

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safeplate.functions import vocab
-from safeplate.operators import facts
-from safeplate.plans.reports import _usable_state, _year, in_calendar
-from safeplate.plans.star import RecallStar
+from safeplate.plans.reports import _usable_state, _year, in_calendar, product_records
+from safeplate.plans.star import RecallStar, WrittenStar, open_star
+from safeplate.sources.tables import literal_table
 
 
 def _slice(where: Mapping[str, object] | None, skip: Sequence[str] = ()) -> Column:
@@ -39,7 +39,7 @@ def _with_year(df: DataFrame, by: str) -> DataFrame:
 def recall_counts(spark: SparkSession, root: str, by: str = "year",
                   where: Mapping[str, object] | None = None) -> DataFrame:
     """Total, US (FDA or FSIS), FDA, FSIS and EU recalls per group."""
-    df = _with_year(RecallStar(spark, root).staged, by)
+    df = _with_year(open_star(spark, root).staged, by)
     s_all = _slice(where)
     s_free = _slice(where, skip=["source"])
     src = F.col("source")
@@ -54,7 +54,7 @@ def recall_counts(spark: SparkSession, root: str, by: str = "year",
 def severity_counts(spark: SparkSession, root: str, by: str = "year",
                     where: Mapping[str, object] | None = None) -> DataFrame:
     """Class I, II and III counts, the Class I share of all recalls and the high-severity count."""
-    df = _with_year(RecallStar(spark, root).staged_classes, by).where(_slice(where))
+    df = _with_year(open_star(spark, root).staged_classes, by).where(_slice(where))
     lvl = F.col("usa_class_level")
     out = df.groupBy(by).agg(
         F.count_if(lvl == "Class I").alias("class1_count"), F.count_if(lvl == "Class II").alias("class2_count"),
@@ -65,22 +65,24 @@ def severity_counts(spark: SparkSession, root: str, by: str = "year",
                       .alias("high_severity_pct"), "high_severity_count")
 
 
-def average_monthly_recalls(spark: SparkSession, root: str) -> DataFrame:
-    """Mean over years with records of the year's record count / 12, per source and overall."""
-    star = RecallStar(spark, root)
-    df = in_calendar(star, star.staged).withColumn("year", _year())
-    per = df.groupBy("source", "year").agg(F.count(F.lit(1)).alias("n"))
-    by_source = per.groupBy("source").agg(F.avg(F.col("n") / 12.0).alias("avg_monthly_recalls"))
+def average_monthly_recalls(spark: SparkSession, root: str, by: str = "source",
+                            where: Mapping[str, object] | None = None) -> DataFrame:
+    """Mean over years with records of the year's record count / 12, per group and overall (``ALL``)."""
+    star = open_star(spark, root)
+    df = in_calendar(star, star.staged).where(_slice(where)).withColumn("year", _year())
+    per = df.groupBy(by, "year").agg(F.count(F.lit(1)).alias("n"))
+    by_group = per.groupBy(by).agg(F.avg(F.col("n") / 12.0).alias("avg_monthly_recalls"))
     overall = (per.groupBy("year").agg(F.sum("n").alias("n"))
                .agg(F.avg(F.col("n") / 12.0).alias("avg_monthly_recalls"))
                .where(F.col("avg_monthly_recalls").isNotNull())
-               .select(F.lit("ALL").alias("source"), "avg_monthly_recalls"))
-    return by_source.unionByName(overall)
+               .select(F.lit("ALL").alias(by), "avg_monthly_recalls"))
+    return by_group.unionByName(overall)
 
 
-def health_measures(spark: SparkSession, root: str, by: str = "year") -> DataFrame:
+def health_measures(spark: SparkSession, root: str, by: str = "year",
+                    where: Mapping[str, object] | None = None) -> DataFrame:
     """Outbreak totals with hospitalization and mortality rates and illnesses per outbreak."""
-    o = RecallStar(spark, root).outbreaks
+    o = open_star(spark, root).outbreaks.where(_slice(where))
     g = o.groupBy(by).agg(F.count(F.lit(1)).alias("total_outbreaks"), F.sum("illnesses").alias("total_illnesses"),
                           F.sum("hospitalizations").alias("total_hospitalizations"),
                           F.sum("deaths").alias("total_deaths"))
@@ -94,49 +96,60 @@ def health_measures(spark: SparkSession, root: str, by: str = "year") -> DataFra
                     rate("total_illnesses", "total_outbreaks").alias("illnesses_per_outbreak"))
 
 
-def coverage_counts(spark: SparkSession, root: str, include_null: bool = True) -> DataFrame:
+def coverage_counts(spark: SparkSession, root: str, include_null: bool = True, by: Sequence[str] = (),
+                    where: Mapping[str, object] | None = None) -> DataFrame:
     """States with recalls and product categories affected, over the dimension or over members with facts.
 
-    ``form`` 'dimension' counts the distinct values of the dimension columns;
-    'with_facts' counts only members referenced by a recall fact.  A blank
+    ``form`` 'dimension' counts the distinct values of the dimension columns; 'with_facts' counts only members that a
+    recall refers to.  ``by`` and ``where`` group and slice the recalls, so they leave the second form alone.  A blank
     (null) state or category counts as one value unless ``include_null`` is false.
     """
-    star = RecallStar(spark, root)
-    geo = star.dim_geography.select("geography_key", "state")
-    prod = star.dim_product.select("product_key", "product_category")
-    fact = star.fact_recalls
-
-    def distinct_count(df: DataFrame, col: str) -> Column:
-        n = F.count_distinct(col)
-        return n + F.max(F.col(col).isNull().cast("int")) if include_null else n
-
-    def form(name: str, g: DataFrame, p: DataFrame) -> DataFrame:
-        a = g.agg(distinct_count(g, "state").alias("states_with_recalls"))
-        b = p.agg(distinct_count(p, "product_category").alias("product_categories_affected"))
-        return a.crossJoin(b).select(F.lit(name).alias("form"), F.col("states_with_recalls").cast("bigint"),
-                                     F.col("product_categories_affected").cast("bigint"))
-
-    used_geo = geo.join(fact.select("geography_key").distinct(), "geography_key", "left_semi")
-    used_prod = prod.join(fact.select("product_key").distinct(), "product_key", "left_semi")
-    return form("dimension", geo, prod).unionByName(form("with_facts", used_geo, used_prod))
-
-
-def company_measures(spark: SparkSession, root: str, by: str = "year") -> DataFrame:
-    """Distinct companies and repeat offenders (more than one record) per group."""
-    star = RecallStar(spark, root)
-    df = _with_year(facts.resolve_company(star.staged_lookup, star.dim_company), by)
+    star = open_star(spark, root)
+    geo = star.dim_geography.select("geography_key", F.lit("state").alias("kind"), F.col("state").alias("value"))
+    prod = star.dim_product.select("product_key", F.lit("category").alias("kind"),
+                                   F.col("product_category").alias("value"))
+    forms = ["with_facts"] if by or where else ["dimension", "with_facts"]
+
+    def used(records: DataFrame, key: str, members: DataFrame) -> DataFrame:
+        keys = records.where(_slice(where)).select(*by, key).distinct()
+        return keys.join(members, key).select(F.lit("with_facts").alias("form"), *by, "kind", "value")
+
+    values = used(star.staged_places, "geography_key", geo).unionByName(used(star.staged_products, "product_key", prod))
+    if "dimension" in forms:
+        values = values.unionByName(geo.drop("geography_key").unionByName(prod.drop("product_key"))
+                                    .withColumn("form", F.lit("dimension")))
+    if not include_null:
+        values = values.where(F.col("value").isNotNull())
+    counts = values.distinct().groupBy("form", *by).agg(
+        F.count_if(F.col("kind") == "state").alias("states_with_recalls"),
+        F.count_if(F.col("kind") == "category").alias("product_categories_affected"))
+    if by:
+        return counts
+    return literal_table(spark, [(f,) for f in forms], "form string").join(counts, "form", "left").na.fill(0)
+
+
+def company_measures(spark: SparkSession, root: str, by: str = "year", where: Mapping[str, object] | None = None,
+                     fda_only: bool = False) -> DataFrame:
+    """Distinct companies and repeat offenders (more than one record) per group.
+
+    Only FDA records name a firm; all others count for company 1 unless ``fda_only`` leaves them out.
+    """
+    df = _with_year(open_star(spark, root).staged_companies, by).where(_slice(where))
+    if fda_only:
+        df = df.where(F.col("source") == "FDA")
     per = df.groupBy(by, "company_key").agg(F.count(F.lit(1)).alias("n"))
     return per.groupBy(by).agg(F.count(F.lit(1)).alias("companies"),
                                F.count_if(F.col("n") > 1).alias("repeat_offenders"))
 
 
-def severity_color(spark: SparkSession, root: str) -> DataFrame:
-    """Colour per source: its single severity level's colour, or grey when several levels occur."""
-    dim = RecallStar(spark, root).dim_classification
+def severity_color(spark: SparkSession, root: str, by: str = "source",
+                   where: Mapping[str, object] | None = None) -> DataFrame:
+    """Colour per group of classifications: that of its single severity level, or grey when several levels occur."""
+    dim = open_star(spark, root).dim_classification.where(_slice(where))
     colors = F.create_map(*[x for k, v in vocab.SEVERITY_COLORS.items() for x in (F.lit(k), F.lit(v))])
-    g = dim.groupBy("source").agg(F.count_distinct("severity_level").alias("severity_levels"),
-                                  F.max("severity_level").alias("__lvl"))
-    return g.select("source", "severity_levels",
+    g = dim.groupBy(by).agg(F.count_distinct("severity_level").alias("severity_levels"),
+                            F.max("severity_level").alias("__lvl"))
+    return g.select(by, "severity_levels",
                     F.when(F.col("severity_levels") == 1,
                            F.coalesce(F.try_element_at(colors, F.col("__lvl")), F.lit(vocab.MIXED_SEVERITY_COLOR)))
                     .otherwise(F.lit(vocab.MIXED_SEVERITY_COLOR)).alias("color"))
@@ -144,7 +157,7 @@ def severity_color(spark: SparkSession, root: str) -> DataFrame:
 
 def recalls_by_state_year(spark: SparkSession, root: str) -> DataFrame:
     """FDA recall counts by US state and year inside the calendar."""
-    fda = RecallStar(spark, root).fda
+    fda = open_star(spark, root).fda
     df = fda.where(_usable_state(F.col("state")) & F.col("date_key").between(20120101, 20261231))
     return df.groupBy("state", _year().alias("year")).agg(
         F.count(F.lit(1)).alias("recall_count"), F.count_if(F.col("classification") == "Class I").alias("class1_count"))
@@ -152,7 +165,7 @@ def recalls_by_state_year(spark: SparkSession, root: str) -> DataFrame:
 
 def top_recall_countries(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k countries with the most recalls by place of recall."""
-    s = RecallStar(spark, root).staged_lookup
+    s = open_star(spark, root).staged_lookup
     n = F.col("notifying_text")
     country = (F.when(F.col("source").isin("FDA", "FSIS"), F.lit("United States"))
                .when(F.col("source") == "UK_FSA", F.lit("United Kingdom"))
@@ -164,14 +177,14 @@ def top_recall_countries(spark: SparkSession, root: str, k: int = 20) -> DataFra
 
 def reason_word_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each lower-cased word (a run of letters) over all recall reasons."""
-    s = RecallStar(spark, root).staged.where(F.col("reason").isNotNull())
+    s = open_star(spark, root).staged.where(F.col("reason").isNotNull())
     words = s.select(F.explode(F.split(F.lower("reason"), r"[^\p{L}]+")).alias("word")).where(F.col("word") != "")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
 def species_totals(spark: SparkSession, root: str) -> DataFrame:
     """FSIS recalls and pounds by species and by year from the species fact."""
-    f = RecallStar(spark, root).fact_fsis_species
+    f = open_star(spark, root).fact_fsis_species
     aggs = [F.sum("recall_count").cast("bigint").alias("recall_count"),
             F.coalesce(F.sum("pounds_recalled"), F.lit(0)).cast("bigint").alias("pounds_recalled")]
     by_species = f.groupBy(F.col("species").alias("value")).agg(*aggs).select(
@@ -183,7 +196,7 @@ def species_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def yearly_summary_report(spark: SparkSession, root: str) -> DataFrame:
     """Year by source matrix of summed recall counts from the yearly summary, zeros for empty cells."""
-    f = RecallStar(spark, root).fact_yearly_summary
+    f = open_star(spark, root).fact_yearly_summary
     cells = f.groupBy("year", "source").agg(F.sum("recall_count").alias("recall_count"),
                                             F.count(F.lit(1)).alias("category_rows"))
     grid = f.select("year").distinct().crossJoin(f.select("source").distinct())
@@ -194,14 +207,15 @@ def yearly_summary_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- time intelligence ---------------------------------------------------
 
-def _daily(star: RecallStar, where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
+def _daily(star: RecallStar | WrittenStar, where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Records per calendar day, and per value of the staged columns ``by`` (grouped before any window)."""
-    df = in_calendar(star, star.staged).where(_slice(where))
+    df = in_calendar(star, star.staged).where(_slice(where)).na.fill("(none)", list(by))
     return df.groupBy("date_key", *by).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _month_spine(star: RecallStar) -> DataFrame:
-    return star.dim_date.select("year", "month", "quarter").distinct()
+def _for_each(calendar: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The calendar, once for each value of ``by`` that has records."""
+    return counts.select(*by).distinct().crossJoin(F.broadcast(calendar)) if by else calendar
 
 
 def recalls_yoy(spark: SparkSession, root: str, grain: str = "month",
@@ -210,17 +224,13 @@ def recalls_yoy(spark: SparkSession, root: str, grain: str = "month",
 
     ``by`` names staged columns, such as ``source``, to count apart; each value gets every period.
     """
-    star = RecallStar(spark, root)
+    star = open_star(spark, root)
     periods = {"month": ["year", "month"], "quarter": ["year", "quarter"], "year": ["year"]}[grain]
     days = star.dim_date.select("date_key", "year", "month", "quarter")
     keys = [*by, *periods]
     counts = (_daily(star, where, by).join(F.broadcast(days), "date_key").groupBy(*keys)
               .agg(F.sum("n").alias("recalls")))
-    if by:
-        counts = counts.na.fill("(none)", list(by))
-    spine = star.dim_date.select(*periods).distinct()
-    if by:
-        spine = counts.select(*by).distinct().crossJoin(F.broadcast(spine))  # one calendar for each value
+    spine = _for_each(star.dim_date.select(*periods).distinct(), counts, by)
     cur = spine.join(counts, keys, "left").withColumn("recalls", F.coalesce("recalls", F.lit(0)).cast("bigint"))
     prior = counts.select(*[(F.col("year") + 1).alias("year") if k == "year" else F.col(k) for k in keys],
                           F.col("recalls").alias("prior_recalls"))
@@ -234,40 +244,46 @@ def recalls_yoy(spark: SparkSession, root: str, grain: str = "month",
 
 
 def _running(spark: SparkSession, root: str, partition: list[str], name: str,
-             where: Mapping[str, object] | None = None) -> DataFrame:
-    star = RecallStar(spark, root)
-    days = star.dim_date.select("date_key", "date", "year", "month")
-    df = days.join(_daily(star, where), "date_key", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    w = Window.partitionBy(*partition).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.select("date", F.sum("n").over(w).cast("bigint").alias(name))
+             where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    star = open_star(spark, root)
+    counts = _daily(star, where, by)
+    days = _for_each(star.dim_date.select("date_key", "date", "year", "month"), counts, by)
+    df = days.join(counts, ["date_key", *by], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    w = Window.partitionBy(*by, *partition).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.select(*by, "date", F.sum("n").over(w).cast("bigint").alias(name))
 
 
-def recalls_mtd(spark: SparkSession, root: str, where: Mapping[str, object] | None = None) -> DataFrame:
-    """Running recall count within each month, for every calendar day."""
-    return _running(spark, root, ["year", "month"], "recalls_mtd", where)
+def recalls_mtd(spark: SparkSession, root: str, where: Mapping[str, object] | None = None,
+                by: Sequence[str] = ()) -> DataFrame:
+    """Running recall count within each month, for every calendar day and value of ``by``."""
+    return _running(spark, root, ["year", "month"], "recalls_mtd", where, by)
 
 
-def recalls_ytd(spark: SparkSession, root: str, where: Mapping[str, object] | None = None) -> DataFrame:
-    """Running recall count within each calendar year, for every calendar day."""
-    return _running(spark, root, ["year"], "recalls_ytd", where)
+def recalls_ytd(spark: SparkSession, root: str, where: Mapping[str, object] | None = None,
+                by: Sequence[str] = ()) -> DataFrame:
+    """Running recall count within each calendar year, for every calendar day and value of ``by``."""
+    return _running(spark, root, ["year"], "recalls_ytd", where, by)
 
 
-def recalls_rolling_12m(spark: SparkSession, root: str, where: Mapping[str, object] | None = None) -> DataFrame:
-    """Recall count over the twelve months ending with each calendar month."""
-    star = RecallStar(spark, root)
+def recalls_rolling_12m(spark: SparkSession, root: str, where: Mapping[str, object] | None = None,
+                        by: Sequence[str] = ()) -> DataFrame:
+    """Recall count over the twelve months ending with each calendar month, for every value of ``by``."""
+    star = open_star(spark, root)
     days = star.dim_date.select("date_key", "year", "month")
-    counts = _daily(star, where).join(F.broadcast(days), "date_key").groupBy("year", "month").agg(F.sum("n").alias("n"))
-    spine = star.dim_date.select("year", "month").distinct()
-    df = spine.join(counts, ["year", "month"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    # the spine holds one row per calendar month, so an unpartitioned range frame is small
-    w = Window.orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-11, 0)
-    return df.select("year", "month", F.sum("n").over(w).cast("bigint").alias("recalls_12m"))
+    counts = (_daily(star, where, by).join(F.broadcast(days), "date_key").groupBy(*by, "year", "month")
+              .agg(F.sum("n").alias("n")))
+    spine = _for_each(star.dim_date.select("year", "month").distinct(), counts, by)
+    df = spine.join(counts, [*by, "year", "month"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    # one row per calendar month and value, so even an unpartitioned range frame is small
+    w = Window.partitionBy(*by).orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-11, 0)
+    return df.select(*by, "year", "month", F.sum("n").over(w).cast("bigint").alias("recalls_12m"))
 
 
-def top_category(spark: SparkSession, root: str, by: str = "year") -> DataFrame:
+def top_category(spark: SparkSession, root: str, by: str = "year",
+                 where: Mapping[str, object] | None = None) -> DataFrame:
     """Product category with the most recalls per group; ties go to the first name in sort order."""
-    from safeplate.plans.reports import _fact_products
-    fp = _with_year(_fact_products(RecallStar(spark, root)), by).where(F.col("product_category").isNotNull())
+    fp = _with_year(product_records(open_star(spark, root)), by).where(
+        F.col("product_category").isNotNull() & _slice(where))
     counts = fp.groupBy(by, "product_category").agg(F.count(F.lit(1)).alias("recall_count"))
     rn = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("recall_count"), "product_category"))
     return counts.withColumn("__rn", rn).where(F.col("__rn") == 1).drop("__rn")
@@ -275,7 +291,7 @@ def top_category(spark: SparkSession, root: str, by: str = "year") -> DataFrame:
 
 def latest_records(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k newest recalls by date and the k newest outbreaks by year and month."""
-    star = RecallStar(spark, root)
+    star = open_star(spark, root)
 
     def ranked(df: DataFrame, order: list[Column]) -> DataFrame:
         # top-k first (a bounded per-partition top-k), then rank the k survivors
@@ -294,27 +310,28 @@ def latest_records(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return recalls.unionByName(outbreaks)
 
 
-def top_state_recalls(spark: SparkSession, root: str, by: str = "year") -> DataFrame:
+def top_state_recalls(spark: SparkSession, root: str, by: str = "year",
+                      where: Mapping[str, object] | None = None) -> DataFrame:
     """Largest per-state recall count per group; all stateless records form one blank state."""
-    s = _with_year(RecallStar(spark, root).staged_lookup, by)
+    s = _with_year(open_star(spark, root).staged_lookup, by).where(_slice(where))
     st = F.col("state_text")
     state = F.when((F.col("source") == "FDA") & st.isNotNull() & (st != "") & ~st.contains(","), st)
     per = s.groupBy(by, state.alias("state")).agg(F.count(F.lit(1)).alias("n"))
     return per.groupBy(by).agg(F.max("n").alias("max_state_recalls"))
 
 
-def recalls_by_top_state(spark: SparkSession, root: str, where: Mapping[str, object] | None = None) -> DataFrame:
-    """Recalls in each year's top state or states (ties summed); a state slicer is ignored."""
-    fda = RecallStar(spark, root).fda
+def recalls_by_top_state(spark: SparkSession, root: str, where: Mapping[str, object] | None = None,
+                         by: str = "year") -> DataFrame:
+    """Recalls in each group's top state or states (ties summed); a state slicer is ignored."""
+    fda = _with_year(open_star(spark, root).fda, by)
     st = F.col("state")
     df = fda.where(st.isNotNull() & (st != "") & ~st.contains(",") & F.col("date_key").isNotNull()
                    & _slice(where, skip=["state"]))
-    per = df.groupBy(_year().alias("year"), "state").agg(F.count(F.lit(1)).alias("n"))
-    g = per.groupBy("year").agg(F.max("n").alias("top_count"))
-    tied = per.join(g, "year").where(F.col("n") == F.col("top_count"))
-    return (tied.groupBy("year", "top_count").agg(F.count(F.lit(1)).alias("top_states"))
-            .select("year", "top_count", "top_states",
-                    (F.col("top_count") * F.col("top_states")).alias("top_state_recalls")))
+    per = df.groupBy(by, "state").agg(F.count(F.lit(1)).alias("n"))
+    # states by their number of recalls, then the largest number of each group
+    tied = per.groupBy(by, F.col("n").alias("top_count")).agg(F.count(F.lit(1)).alias("top_states"))
+    top = tied.groupBy(by).agg(F.max_by(F.struct("top_count", "top_states"), "top_count").alias("top"))
+    return top.select(by, "top.*", (F.col("top.top_count") * F.col("top.top_states")).alias("top_state_recalls"))
 
 
 def recalls_by(spark: SparkSession, root: str, rows: Sequence[str], columns: str | None = None,

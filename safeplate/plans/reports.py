@@ -1,6 +1,8 @@
 """Validation reports and dashboard breakdowns over the recall warehouse.
 
-Every job is ``job(spark, root, **params) -> DataFrame``.  Top-k reports
+Every job is ``job(spark, root, **params) -> DataFrame``.  ``root`` is a
+folder of landed feeds or a written warehouse; a warehouse serves the reports
+on tables and columns that it holds.  Top-k reports
 break ties on the group key so that every limit is deterministic; Spark
 plans them as ``TakeOrderedAndProject`` (a per-partition top-k, then a merge)
 rather than a full sort.
@@ -11,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from safeplate.operators import facts
-from safeplate.plans.star import RecallStar
-from safeplate.sources.tables import literal_table
+from safeplate.functions.text import strip_control_chars, strip_ws
+from safeplate.operators.feeds import latest_snapshot_rows
+from safeplate.operators.keys import number_rows
+from safeplate.plans.star import RecallStar, WrittenStar, open_star
+from safeplate.sources.scratch import work_dir
+from safeplate.sources.tables import literal_table, read_feed, write_csv_extract
 
 
 def _year(col: str = "date_key") -> Column:
@@ -28,7 +33,7 @@ def _pct(n: Column, d: Column) -> Column:
     return F.round(F.try_divide(n * 100.0, d), 2).cast("decimal(5,2)")
 
 
-def in_calendar(star: RecallStar, df: DataFrame) -> DataFrame:
+def in_calendar(star: RecallStar | WrittenStar, df: DataFrame) -> DataFrame:
     """Records whose date key is a day of the calendar dimension (a bounded table, broadcast)."""
     days = star.dim_date.select("date_key")
     return df.join(F.broadcast(days), "date_key", "left_semi")
@@ -38,13 +43,13 @@ def in_calendar(star: RecallStar, df: DataFrame) -> DataFrame:
 
 def counts_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Recall records per source, largest first."""
-    return (RecallStar(spark, root).staged.groupBy("source").agg(F.count(F.lit(1)).alias("record_count"))
+    return (open_star(spark, root).staged.groupBy("source").agg(F.count(F.lit(1)).alias("record_count"))
             .orderBy(F.desc("record_count"), "source"))
 
 
 def date_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Earliest and latest recall date per source and overall, with valid and total counts."""
-    staged = RecallStar(spark, root).staged
+    staged = open_star(spark, root).staged
 
     def agg(df: DataFrame) -> list[Column]:
         return [F.min("recall_date").alias("earliest"), F.max("recall_date").alias("latest"),
@@ -60,7 +65,7 @@ def date_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 def recalls_by_year_source(spark: SparkSession, root: str) -> DataFrame:
     """Recall counts by calendar year and source for dated records inside the calendar."""
-    star = RecallStar(spark, root)
+    star = open_star(spark, root)
     return (in_calendar(star, star.staged).groupBy(_year().alias("year"), "source")
             .agg(F.count(F.lit(1)).alias("recall_count")))
 
@@ -74,7 +79,7 @@ def recalls_by_year_source_wide(spark: SparkSession, root: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Count and percent within source by US class level and severity level."""
-    df = RecallStar(spark, root).staged_classes
+    df = open_star(spark, root).staged_classes
     counts = df.groupBy("source", "usa_class_level", "severity_level").agg(F.count(F.lit(1)).alias("record_count"))
     total = F.sum("record_count").over(Window.partitionBy("source"))
     return counts.withColumn("percentage", _pct(F.col("record_count"), total))
@@ -82,23 +87,24 @@ def class_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def top_states(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k US states with the most FDA recalls, with their Class I counts."""
-    fda = RecallStar(spark, root).fda.where(_usable_state(F.col("state")))
+    fda = open_star(spark, root).fda.where(_usable_state(F.col("state")))
     return (fda.groupBy("state").agg(F.count(F.lit(1)).alias("recall_count"),
                                      F.count_if(F.col("classification") == "Class I").alias("class1_count"))
             .select("state", F.lit("United States").alias("country"), "recall_count", "class1_count")
             .orderBy(F.desc("recall_count"), "state").limit(k))
 
 
-def _fact_products(star: RecallStar) -> DataFrame:
+def product_records(star: RecallStar | WrittenStar) -> DataFrame:
+    """Recall records with the category and type of their product."""
     prod = star.dim_product.select("product_key", "product_category", "product_type", "product_name")
-    return star.fact_recalls.join(prod, "product_key", "left")
+    return star.staged_products.join(prod, "product_key", "left")
 
 
 def top_product_categories(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """The k product categories with the most recalls and their share of all recalls."""
-    star = RecallStar(spark, root)
-    fp = _fact_products(star)
-    total = star.fact_recalls.agg(F.count(F.lit(1)).alias("__total"))
+    star = open_star(spark, root)
+    fp = product_records(star)
+    total = star.staged.agg(F.count(F.lit(1)).alias("__total"))
     counts = (fp.where(F.col("product_category").isNotNull() & (F.col("product_category") != "None"))
               .groupBy("product_category").agg(F.count(F.lit(1)).alias("recall_count")))
     return (counts.crossJoin(F.broadcast(total))
@@ -106,17 +112,16 @@ def top_product_categories(spark: SparkSession, root: str, k: int = 15) -> DataF
             .orderBy(F.desc("recall_count"), "product_category").limit(k))
 
 
-def _staged_companies(star: RecallStar) -> DataFrame:
-    """Staged records with class level and company key (non-FDA and unmatched records get key 1)."""
-    return facts.resolve_company(star.staged_classes, star.dim_company)
+def top_companies(spark: SparkSession, root: str, k: int = 15, fda_only: bool = False) -> DataFrame:
+    """The k companies with the most recalls and Class I recalls.
 
-
-def top_companies(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
-    """The k companies with the most recalls and Class I recalls."""
-    star = RecallStar(spark, root)
+    Only FDA records name a firm; all others count for company 1 unless ``fda_only`` leaves them out.
+    """
+    star = open_star(spark, root)
     comp = star.dim_company.select("company_key", "company_name", "state")
     # count per company key first: company key 1 holds every non-FDA record
-    per_key = _staged_companies(star).groupBy("company_key").agg(
+    records = star.staged_companies.where(F.lit(not fda_only) | (F.col("source") == "FDA"))
+    per_key = records.groupBy("company_key").agg(
         F.count(F.lit(1)).alias("recall_count"),
         F.count_if(F.col("usa_class_level") == "Class I").alias("class1_count"))
     df = per_key.join(comp, "company_key", "inner")
@@ -128,7 +133,7 @@ def top_companies(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
 
 def top_pathogens(spark: SparkSession, root: str, k: int = 15, by: str = "pathogen") -> DataFrame:
     """The k outbreak pathogens (or food vehicles) with the most illnesses."""
-    o = RecallStar(spark, root).outbreaks
+    o = open_star(spark, root).outbreaks
     v = F.col(by)
     return (o.where(v.isNotNull() & (v != "None")).groupBy(v.alias("value"))
             .agg(F.count(F.lit(1)).alias("outbreak_count"), F.sum("illnesses").alias("total_illnesses"),
@@ -138,7 +143,7 @@ def top_pathogens(spark: SparkSession, root: str, k: int = 15, by: str = "pathog
 
 def recent_months(spark: SparkSession, root: str, k: int = 24) -> DataFrame:
     """Recall counts for the latest k calendar months that have recalls."""
-    star = RecallStar(spark, root)
+    star = open_star(spark, root)
     days = star.dim_date.select("date_key", "year", "month", "month_name")
     df = star.staged.join(F.broadcast(days), "date_key", "inner")
     return (df.groupBy("year", "month", "month_name").agg(F.count(F.lit(1)).alias("recall_count"))
@@ -147,7 +152,7 @@ def recent_months(spark: SparkSession, root: str, k: int = 24) -> DataFrame:
 
 def health_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Outbreak totals per year plus a grand total row that also covers undated outbreaks."""
-    o = RecallStar(spark, root).outbreaks
+    o = open_star(spark, root).outbreaks
     aggs = [F.count(F.lit(1)).alias("outbreak_count"), F.sum("illnesses").alias("total_illnesses"),
             F.sum("hospitalizations").alias("total_hospitalizations"), F.sum("deaths").alias("total_deaths")]
     rolled = o.rollup("year").agg(F.grouping("year").alias("__g"), *aggs)
@@ -162,7 +167,7 @@ MISSING_COLUMNS = ["recall_id", "recall_date", "source", "date_key", "class_text
 def missing_values(spark: SparkSession, root: str, threshold: float = 5.0,
                    columns: list[str] | None = None) -> DataFrame:
     """Share of missing values (null or the text ``None``) in key recall columns."""
-    staged = RecallStar(spark, root).staged
+    staged = open_star(spark, root).staged
     cols = columns or MISSING_COLUMNS
     types = dict(staged.dtypes)
 
@@ -181,7 +186,7 @@ def missing_values(spark: SparkSession, root: str, threshold: float = 5.0,
 
 def warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row overview: recalls, outbreaks, states, companies, products and US class levels."""
-    star = RecallStar(spark, root)
+    star = open_star(spark, root)
     levels = (star.fda.select(F.col("classification").alias("lvl"))
               .unionByName(star.fsis.select(F.col("usa_class_level").alias("lvl"))))
     parts = [
@@ -201,7 +206,7 @@ def warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each warehouse table."""
-    star = RecallStar(spark, root)
+    star = open_star(spark, root)
     tables = {
         "dim_date": star.dim_date, "dim_classification": star.dim_classification,
         "dim_product": star.dim_product, "dim_company": star.dim_company, "fact_recalls": star.staged,
@@ -227,7 +232,7 @@ def orphan_keys(spark: SparkSession, root: str, links: list[str] | None = None)
     ``links`` adds one ``Orphan <link>`` row per named fact-to-dimension link
     (see ``DIMENSION_LINKS``): fact rows whose key is null or has no member.
     """
-    star = RecallStar(spark, root)
+    star = open_star(spark, root)
     days = star.dim_date.select(F.col("date_key").alias("__dk"), F.lit(True).alias("__in"))
     df = star.staged.join(F.broadcast(days), F.col("date_key") == F.col("__dk"), "left")
     one = df.agg(F.count_if(F.col("__in").isNull()).alias("Orphan DateKey"),
@@ -244,7 +249,7 @@ def orphan_keys(spark: SparkSession, root: str, links: list[str] | None = None)
 
 def taxonomy_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Count, share and rank of each value at each of the three hazard taxonomy levels."""
-    c = RecallStar(spark, root).classified
+    c = open_star(spark, root).classified
     total = c.agg(F.count(F.lit(1)).alias("__total"))
     long = c.select(F.col("recall_category").alias("category"), F.col("recall_group").alias("group"),
                     F.col("recall_subgroup").alias("subgroup")) \
@@ -259,7 +264,7 @@ def taxonomy_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def source_category_crosstab(spark: SparkSession, root: str) -> DataFrame:
     """Recall counts by source and hazard category, zeros included."""
-    c = RecallStar(spark, root).classified
+    c = open_star(spark, root).classified
     counts = c.groupBy("source", "recall_category").agg(F.count(F.lit(1)).alias("recall_count"))
     sources = counts.select("source").distinct()
     cats = counts.select("recall_category").distinct()
@@ -272,7 +277,7 @@ def source_category_crosstab(spark: SparkSession, root: str) -> DataFrame:
 def check_expectations(spark: SparkSession, root: str, expected: dict[str, tuple[int, int | None]] | None = None,
                        window: tuple[str, str] = ("2012-01-01", "2026-12-31")) -> DataFrame:
     """Pass or fail for per-source record counts and for every recall date inside the window."""
-    staged = RecallStar(spark, root).staged
+    staged = open_star(spark, root).staged
     expected = expected or {s: (1, None) for s in ["FDA", "FSIS", "RASFF", "UK_FSA"]}
     ranges = literal_table(spark, [(s, lo, hi) for s, (lo, hi) in expected.items()],
                            "source string, lo bigint, hi bigint")
@@ -291,11 +296,9 @@ def check_expectations(spark: SparkSession, root: str, expected: dict[str, tuple
     return rows.unionByName(dates)
 
 
-def export_classification_review(spark: SparkSession, root: str, unclassified_only: bool = False) -> DataFrame:
+def classification_review(spark: SparkSession, root: str, unclassified_only: bool = False) -> DataFrame:
     """Recall classifications for human review, sorted by taxonomy then source, control characters removed."""
-    from safeplate.functions.text import strip_control_chars
-    from safeplate.operators.keys import number_rows
-    c = RecallStar(spark, root).classified
+    c = open_star(spark, root).classified
     if unclassified_only:
         c = c.where(F.col("recall_category") == "Other")
     rows = c.select(strip_control_chars("recall_id").alias("recall_id"), "source", "recall_category",
@@ -307,17 +310,20 @@ def export_classification_review(spark: SparkSession, root: str, unclassified_on
                         "reason")
 
 
-def write_classification_review(spark: SparkSession, root: str, out: str, unclassified_only: bool = False) -> None:
-    """Write the review export as a CSV extract with a header row."""
-    from safeplate.sources.tables import write_csv_extract
-    write_csv_extract(export_classification_review(spark, root, unclassified_only).orderBy("position"), out)
+def export_classification_review(spark: SparkSession, root: str, unclassified_only: bool = False,
+                                 out: str | None = None) -> DataFrame:
+    """Write the review as a CSV extract with a header row to ``out`` and return its rows.
+
+    Without ``out`` the extract goes to a new folder under the shared checkpoint folder.
+    """
+    review = classification_review(spark, root, unclassified_only)
+    write_csv_extract(review.orderBy("position"), out or work_dir(spark, "classification-review"))
+    return review
 
 
 def profile_outbreak_feed(spark: SparkSession, root: str) -> DataFrame:
     """Profile of the latest landed outbreak snapshot (all modes): rows, years, states and count totals."""
-    from safeplate.operators.feeds import latest_snapshot_rows
-    from safeplate.functions.text import strip_ws
-    rows = latest_snapshot_rows(RecallStar(spark, root).raw("cdc_outbreaks"))
+    rows = latest_snapshot_rows(read_feed(spark, root, "cdc_outbreaks"))
     year = strip_ws(F.col("year")).try_cast("int")
 
     def num(c: str) -> Column:

@@ -1,20 +1,21 @@
-"""The recall warehouse as one lazy graph over the landed feeds.
+"""The recall warehouse, as plans over the landed feeds or as the tables written from them.
 
-:class:`RecallStar` reads each feed once, conforms it, and exposes the
-staged recalls, the five dimensions and the facts as lazily built
-DataFrames.  Nothing runs until an action; every report is a further
-transformation of these DataFrames, so Catalyst sees the whole plan and
-prunes columns and pushes filters down to the Parquet scans.
+:class:`RecallStar` conforms each feed and exposes the staged recalls, the
+five dimensions and the facts; :class:`WrittenStar` reads the same tables from
+a written warehouse.  Every report is a further transformation of these
+DataFrames, so Catalyst sees the whole plan and prunes columns and pushes
+filters down to the Parquet scans.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safeplate.functions.classify import DEFAULT_RULES, HazardRules
+from safeplate.functions.classify import DEFAULT_RULES, HazardRules, classify_reasons
 from safeplate.operators import dimensions, facts, feeds, staging
 from safeplate.sources.scratch import work_dir
 from safeplate.sources.tables import FEED_SCHEMAS, landed_files, literal_table, path_exists, read_feed, write_table
@@ -27,14 +28,11 @@ _MATERIALIZED: dict[tuple, DataFrame] = {}
 class RecallStar:
     """Feeds, staged recalls, dimensions and facts of one landed data set under ``root``.
 
-    The conformed feeds, the staged recalls, the dimensions and the recall
-    fact are written once as Parquet into the cluster's shared checkpoint
-    folder and read back.  Every later table reads them again; writing them
-    cuts their lineage, so later plans stay small, scans of them prune
-    columns and push filters down, adaptive execution sees their real sizes,
-    and a lost executor does not force a recomputation from the raw feeds.
-    Within one Spark application each table is built once for the files in the
-    feed folder and shared by every job that asks for it.
+    The conformed feeds and the staged recalls are plans over the landed files, so a report on a few columns reads
+    only those columns.  The recall fact is built from tables that several steps need: these are written once as
+    Parquet into the cluster's shared checkpoint folder, which cuts their lineage, so a lost executor does not force
+    a recomputation from the raw feeds.  Within one Spark application each such copy is made once for the files in
+    the feed folder, and later jobs read it.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: HazardRules = DEFAULT_RULES,
@@ -45,21 +43,40 @@ class RecallStar:
         self.first_year = first_year
         self.last_year = last_year
 
-    def _keep(self, name: str, build) -> DataFrame:
-        key = (self.spark.sparkContext.applicationId, self.root, self._landed, repr(self.rules), name)
-        kept = _MATERIALIZED.get(key)
-        if kept is None:
-            path = work_dir(self.spark, f"star-{name}")
-            build().write.parquet(path)
-            kept = self.spark.read.parquet(path)
-            _MATERIALIZED[key] = kept
-        return kept
+    def _key(self, name: str) -> tuple:
+        return self.spark.sparkContext.applicationId, self.root, self._landed, self._rules, name
+
+    def _known(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The copy of a table if this application has one, else the table as a plan over the feeds."""
+        kept = _MATERIALIZED.get(self._key(name))
+        return build() if kept is None else kept
+
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table whose rows ``build`` writes itself, such as numbered ones; built once per application."""
+        key = self._key(name)
+        if key not in _MATERIALIZED:
+            _MATERIALIZED[key] = build()
+        return _MATERIALIZED[key]
+
+    def keep(self, *names: str) -> None:
+        """Write the named tables, each needed by several steps, and read them from there from now on."""
+        for name in names:
+            key = self._key(name)
+            if key not in _MATERIALIZED:
+                path = work_dir(self.spark, f"star-{name}")
+                getattr(self, name).write.parquet(path)
+                _MATERIALIZED[key] = self.spark.read.parquet(path)
+            self.__dict__[name] = _MATERIALIZED[key]
 
     @cached_property
     def _landed(self) -> str:
         """What the feed folder holds; a changed feed is loaded again."""
         return landed_files(self.spark, self.root)
 
+    @cached_property
+    def _rules(self) -> str:
+        return repr(self.rules)
+
     # ---- raw feeds -------------------------------------------------------
     def raw(self, name: str, required: bool = True) -> DataFrame:
         return read_feed(self.spark, self.root, name, required=required)
@@ -68,24 +85,24 @@ class RecallStar:
     @cached_property
     def fda(self) -> DataFrame:
         """First occurrence of each FDA recall number, food only, all raw columns plus parsed dates."""
-        return self._keep("fda", lambda: feeds.fda_first_food(self.raw("fda_enforcement")))
+        return self._known("fda", lambda: feeds.fda_first_food(self.raw("fda_enforcement")))
 
     @cached_property
     def fsis(self) -> DataFrame:
-        return self._keep("fsis", lambda: feeds.load_fsis_recalls(self.raw("fsis_recalls")))
+        return self._known("fsis", lambda: feeds.load_fsis_recalls(self.raw("fsis_recalls")))
 
     @cached_property
     def rasff(self) -> DataFrame:
-        return self._keep("rasff", lambda: feeds.load_rasff_notifications(self.raw("rasff_legacy", required=False),
-                                                    self.raw("rasff_current", required=False)))
+        return self._known("rasff", lambda: feeds.load_rasff_notifications(self.raw("rasff_legacy", required=False),
+                                                                           self.raw("rasff_current", required=False)))
 
     @cached_property
     def uk(self) -> DataFrame:
-        return self._keep("uk", lambda: feeds.load_uk_alerts(self.raw("uk_alerts", required=False)))
+        return self._known("uk", lambda: feeds.load_uk_alerts(self.raw("uk_alerts", required=False)))
 
     @cached_property
     def outbreaks(self) -> DataFrame:
-        return self._keep("outbreaks", lambda: feeds.load_cdc_outbreaks(self.raw("cdc_outbreaks")))
+        return self._known("outbreaks", lambda: feeds.load_cdc_outbreaks(self.raw("cdc_outbreaks")))
 
     @cached_property
     def adverse_events(self) -> DataFrame:
@@ -95,7 +112,7 @@ class RecallStar:
     @cached_property
     def staged_lookup(self) -> DataFrame:
         """Staged recalls with the lookup columns needed by the dimension joins."""
-        return self._keep("staged_lookup", lambda: staging.union_recalls(
+        return self._known("keyed", lambda: staging.union_recalls(
             staging.stage_fda(self.fda), staging.stage_fsis(self.fsis),
             staging.stage_rasff(self.rasff), staging.stage_uk(self.uk)))
 
@@ -106,8 +123,12 @@ class RecallStar:
     @cached_property
     def classified(self) -> DataFrame:
         """Every staged record with its three hazard levels."""
-        from safeplate.functions.classify import classify_reasons
-        return self._keep("classified", lambda: classify_reasons(self.staged_lookup, "reason", self.rules))
+        return self._known("keyed", lambda: classify_reasons(self.staged_lookup, "reason", self.rules))
+
+    @cached_property
+    def keyed(self) -> DataFrame:
+        """The classified records with their ``recall_key``."""
+        return classify_reasons(facts.number_recalls(self.staged_lookup), "reason", self.rules)
 
     # ---- dimensions ------------------------------------------------------
     @cached_property
@@ -116,25 +137,26 @@ class RecallStar:
 
     @cached_property
     def dim_company(self) -> DataFrame:
-        return self._keep("dim_company", lambda: dimensions.dim_company(self.fda))
+        return self._once("dim_company", lambda: dimensions.dim_company(self.fda))
 
     @cached_property
     def dim_classification(self) -> DataFrame:
-        return self._keep("dim_classification", lambda: dimensions.dim_classification(self.fda, self.raw("fsis_recalls"), self.rasff, self.uk))
+        return self._once("dim_classification", lambda: dimensions.dim_classification(self.fda, self.raw("fsis_recalls"), self.rasff, self.uk))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._keep("dim_product", lambda: dimensions.dim_product(self.staged_lookup, self.fda, self.fsis, self.rasff, self.uk))
+        return self._once("dim_product", lambda: dimensions.dim_product(self.fda, self.fsis, self.rasff, self.uk))
 
     @cached_property
     def dim_geography(self) -> DataFrame:
-        return self._keep("dim_geography", lambda: dimensions.dim_geography(self.fda, self.rasff, self.uk))
+        return self._once("dim_geography", lambda: dimensions.dim_geography(self.fda, self.rasff, self.uk))
 
     # ---- facts -----------------------------------------------------------
     @cached_property
     def fact_recalls(self) -> DataFrame:
-        return self._keep("fact_recalls", lambda: facts.fact_recalls(self.classified, self.dim_geography, self.dim_classification,
-                                        self.dim_product, self.dim_company))
+        self.keep("fda", "fsis", "rasff", "uk", "keyed")
+        return facts.fact_recalls(self.keyed, self.dim_geography, self.dim_classification, self.dim_product,
+                                  self.dim_company)
 
     @cached_property
     def fact_health_impact(self) -> DataFrame:
@@ -176,15 +198,31 @@ class RecallStar:
             F.col("classification_key"), "usa_class_level", "severity_level", "severity_score")
         return keyed.join(dim, "classification_key", "left")
 
+    @cached_property
+    def staged_companies(self) -> DataFrame:
+        """``staged_classes`` with the company key; records of other sources and unmatched firms get key 1."""
+        return facts.resolve_company(self.staged_classes, self.dim_company)
+
+    @cached_property
+    def staged_products(self) -> DataFrame:
+        """Staged records with their product key."""
+        return facts.resolve_product(self.staged_lookup, self.dim_product)
+
+    @cached_property
+    def staged_places(self) -> DataFrame:
+        """Staged records with the keys of their place of recall and origin."""
+        return facts.resolve_geography(self.staged_lookup, self.dim_geography)
+
     def tables(self) -> dict[str, DataFrame]:
         """Every warehouse table by name."""
+        fact = self.fact_recalls  # first, as it keeps what the others read too
         return {
             "dim_date": self.dim_date,
             "dim_geography": self.dim_geography,
             "dim_classification": self.dim_classification,
             "dim_product": self.dim_product,
             "dim_company": self.dim_company,
-            "fact_recalls": self.fact_recalls,
+            "fact_recalls": fact,
             "fact_health_impact": self.fact_health_impact,
             "fact_adverse_events": self.fact_adverse_events,
             "fact_fsis_species": self.fact_fsis_species,
@@ -244,6 +282,27 @@ class WrittenStar:
     def outbreaks(self) -> DataFrame:
         return self.fact_health_impact.drop("health_impact_key")
 
+    @property
+    def staged(self) -> DataFrame:
+        """The recall fact, which has every column of the staged records but the source's class and product texts."""
+        return self.fact_recalls
+
+    classified = staged_lookup = staged_products = staged_places = staged
+
+    @property
+    def staged_classes(self) -> DataFrame:
+        dim = self.dim_classification.select("classification_key", "usa_class_level", "severity_level", "severity_score")
+        return self.fact_recalls.join(dim, "classification_key", "left")
+
+    staged_companies = staged_classes
+
     def tables(self) -> dict[str, DataFrame]:
         """Every warehouse table by name."""
         return {name: getattr(self, name) for name in self.TABLES}
+
+
+def open_star(spark: SparkSession, root: str) -> RecallStar | WrittenStar:
+    """The warehouse written to ``root`` if that folder holds one, else the one that its feeds make up."""
+    if path_exists(spark, f"{root.rstrip('/')}/fact_recalls/_SUCCESS"):
+        return WrittenStar(spark, root)
+    return RecallStar(spark, root)

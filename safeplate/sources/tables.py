@@ -107,8 +107,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write one warehouse table as Parquet."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write one warehouse table as Parquet; a table that is already there is an error unless ``mode`` says more."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -116,8 +116,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
-    """CSV copy of a table for spreadsheet users, with a header row."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """CSV copy of a table for spreadsheet users, with a header row; the folder must be new."""
+    df.write.option("header", True).option("escape", '"').csv(path)
 
 
 def literal_table(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:
