@@ -61,6 +61,8 @@ def test_digest_escapes_html_and_defaults(spark):
 def test_stream_restart_emits_each_number_once(spark, odd):
     state = tempfile.mkdtemp(prefix="stream-")
     fda = read_feed(spark, odd, "fda_enforcement")
+    nameless = fda.where(alerts.is_class1()).withColumn("recall_number", F.lit(None).cast("string"))
+    fda = fda.unionByName(nameless)  # rows without a number on every page
     ledger = read_feed(spark, odd, "alert_ledger")
     pages = sorted(r[0] for r in fda.select("page_id").distinct().collect())
     cut = pages[len(pages) // 2]
@@ -68,6 +70,10 @@ def test_stream_restart_emits_each_number_once(spark, odd):
         part.write.mode("append").parquet(f"{state}/landing")
         alerts.class1_alert_stream(spark, f"{state}/landing", ledger, f"{state}/sink",
                                    f"{state}/cp").awaitTermination()
+    # a write that never ended doesn't count, and the pages run again without a checkpoint repeat nothing
+    fda.limit(5).select(*alerts.STREAM_COLUMNS).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{state}/sink/unfinished")
+    alerts.class1_alert_stream(spark, f"{state}/landing", ledger, f"{state}/sink", f"{state}/cp2").awaitTermination()
     # a restart with nothing new changes nothing
     alerts.class1_alert_stream(spark, f"{state}/landing", ledger, f"{state}/sink", f"{state}/cp").awaitTermination()
     out = alerts.read_alert_sink(spark, f"{state}/sink")
