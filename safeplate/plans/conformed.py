@@ -28,6 +28,11 @@ def load_fsis_recalls(spark: SparkSession, root: str) -> DataFrame:
     return RecallStar(spark, root).fsis
 
 
+def conform_fsis_api(spark: SparkSession, root: str) -> DataFrame:
+    """US meat and poultry recalls from the feed's JSON layout, without translations and public health alerts."""
+    return feeds.conform_fsis_api(read_feed(spark, root, "fsis_api_records"))
+
+
 def load_rasff_notifications(spark: SparkSession, root: str) -> DataFrame:
     return RecallStar(spark, root).rasff
 

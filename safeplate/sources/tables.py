@@ -26,6 +26,9 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     ]),
     "fsis_recalls": T.StructType([T.StructField(n, S) for n in [
         "recall_number", "open_date", "class", "product", "species", "problem_type"]]),
+    "fsis_api_records": T.StructType([T.StructField(n, S) for n in [
+        "field_recall_number", "langcode", "field_recall_date", "field_recall_type", "field_recall_classification",
+        "field_product_items", "field_establishment", "field_recall_reason", "field_states", "field_year"]]),
     "rasff_legacy": T.StructType([T.StructField(n, S) for n in [
         "reference", "date", "notifying", "origin", "type", "type2", "subject", "product", "product_category",
         "action_taken", "distribution_status", "hazard_category", "substance_finding"]]),

@@ -12,7 +12,7 @@ from helpers import rows_of_spark
 from pyspark.sql import functions as F
 
 from safeplate.functions.lookups import harmonize_country
-from safeplate.plans import measures, reports
+from safeplate.plans import conformed, measures, reports
 from safeplate.plans.star import RecallStar
 
 
@@ -129,3 +129,11 @@ def test_review_is_written_with_a_header_in_order(spark, odd, tmp_path):
     review = reports.export_classification_review(spark, odd, unclassified_only=True, out=f"{tmp_path}/review")
     read = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{tmp_path}/review")
     assert read.columns == review.columns and read.count() == review.count() > 0
+
+
+def test_json_feed_keeps_english_recalls_only(spark, odd):
+    raw = spark.read.parquet(f"{odd}/fsis_api_records.parquet").collect()
+    wanted = [(r.field_recall_number, r.field_recall_date, r.field_product_items, r.field_establishment,
+               r.field_recall_reason, r.field_recall_classification, r.field_states, r.field_year)
+              for r in raw if r.langcode == "English" and r.field_recall_type != "Public Health Alert"]
+    assert wanted and Counter(map(tuple, conformed.conform_fsis_api(spark, odd).collect())) == Counter(wanted)
