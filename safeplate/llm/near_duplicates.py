@@ -5,8 +5,9 @@ the corpus (TF-IDF). Improved consistent weighted sampling draws a sample that t
 probability equal to their weighted Jaccard similarity. Documents that share a band of samples are compared in
 full, and links of 0.8 or more join them into groups.
 
-Equal texts are compared once. In a bucket, each text is compared with the few members that are nearest to most
-others, so the number of comparisons grows with the number of texts and never with its square.
+Equal texts are compared once. In a bucket, each text is first compared with the few members that are nearest to most
+others, which links most copies. Texts of larger buckets that are still in different groups are then compared wherever
+they share one of the rare runs that two texts as similar as asked must share. This second step loses no pair.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ from safeplate.llm.tables import likely_in, read_corpus, stored, without
 
 #: A band is shared if all its samples are. At similarity 0.8, 0.3 % of pairs share no band; at 0.85, 0.05 %.
 BANDS, SAMPLES = 8, 3
-#: Members of a bucket that all others are compared with.
+#: Members of a bucket that all others are compared with first.
 HUBS = 5
 #: Document frequencies are kept for so many hash values of words, whatever the size of the vocabulary.
 WORD_CLASSES = 1 << 16
 #: Shingles that are sampled at once.
 BLOCK = 1 << 17
+#: Counts of runs are kept for so many hash values. They only order the runs, so runs that share a count lose nothing.
+RUN_CLASSES = 1 << 20
 
 
 def words_as_numbers(text: str) -> Column:
@@ -159,17 +162,21 @@ def sign_documents(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
         sign, "doc_id long, digest binary, bands array<long>")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of texts (``text_id`` and ``bands``) to compare.
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``text_id``, ``band`` and ``size`` of every bucket that a text (``text_id`` and ``bands``) shares with others."""
+    members = texts.select("text_id", F.explode("bands").alias("band"))
+    sizes = members.groupBy(F.col("band").alias("bucket")).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return stored(members.join(sizes, F.col("band") == F.col("bucket")).drop("bucket"), "shared-buckets")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of texts in ``shared`` buckets to compare first.
 
     In each bucket, every member is paired with the ``HUBS`` members that share buckets with most other texts.
     Buckets of up to ``HUBS`` + 1 texts are so compared in full. In larger ones the text that the others were
     copied from is such a hub, as it is nearer to each copy than the copies are to each other. A bucket may hold any
     share of the texts: sizes are partial sums, and hubs are picked before the members are moved.
     """
-    members = texts.select("text_id", F.explode("bands").alias("band"))
-    sizes = members.groupBy(F.col("band").alias("bucket")).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = stored(members.join(sizes, F.col("band") == F.col("bucket")).drop("bucket"), "shared-buckets")
     mates = shared.groupBy("text_id").agg(F.sum("size").alias("mates"))
     order = Window.partitionBy("band").orderBy(F.desc("mates"), F.xxhash64("text_id"), "text_id")
     hubs = (shared.join(mates, "text_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
@@ -178,6 +185,73 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             .select(F.least("text_id", "hub").alias("a"), F.greatest("text_id", "hub").alias("b")).distinct())
 
 
+def run_counts(texts: DataFrame, rarity: np.ndarray) -> np.ndarray:
+    """How many of ``texts`` (a column ``words``) hold a run of each class."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RUN_CLASSES, dtype=np.int64)
+        for batch in batches:
+            for words in _lists(batch.column("words")):
+                runs = weighted_shingles(words, rarity)[0]
+                np.add.at(counts, (runs & np.uint64(RUN_CLASSES - 1)).astype(np.int64), 1)
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["class", "n"])
+
+    found = (texts.select("words").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
+             .toArrow())
+    counts = np.zeros(RUN_CLASSES, dtype=np.int64)
+    counts[found["class"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rare_runs(texts: DataFrame, rarity: np.ndarray, min_similarity: float) -> DataFrame:
+    """The rarest runs of each text (``text_id``, ``root`` and ``words``), one of which any similar text must share.
+
+    All texts order their runs alike, rare ones first. The first run that two similar texts share has enough weight from
+    it on, ``rest``, in both: ``min_similarity`` of the text's ``total``, and more in the lighter text (``lighter``).
+    """
+    counts = run_counts(texts, rarity)
+    in_lighter = 2 * min_similarity / (1 + min_similarity)
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, owners, sums = [], [], []
+            for row, words in enumerate(_lists(batch.column("words"))):
+                runs, weights = weighted_shingles(words, rarity)
+                order = np.lexsort((runs, counts[(runs & np.uint64(RUN_CLASSES - 1)).astype(np.int64)]))
+                rest = np.cumsum(weights[order][::-1], dtype=np.float64)[::-1]
+                n = int((rest >= (min_similarity - 1e-5) * rest[0]).sum())
+                found.append((runs[order[:n]].view(np.int64), rest[:n]))
+                owners.append(np.full(n, row))
+                sums.append(np.full(n, rest[0]))
+            if found:
+                runs, rest = (np.concatenate(x) for x in zip(*found, strict=True))
+                owner, total = pa.array(np.concatenate(owners)), np.concatenate(sums)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("text_id").take(owner), batch.column("root").take(owner), pa.array(runs),
+                     pa.array(total), pa.array(rest), pa.array(rest >= (in_lighter - 1e-5) * total)],
+                    names=["text_id", "root", "run", "total", "rest", "lighter"])
+
+    return texts.select("text_id", "root", "words").mapInArrow(
+        pick, "text_id long, root long, run long, total double, rest double, lighter boolean")
+
+
+def unlinked_pairs(texts: DataFrame, rarity: np.ndarray, min_similarity: float) -> DataFrame:
+    """All pairs ``a`` < ``b`` of ``texts`` with different ``root`` that can be as similar as asked."""
+    runs = stored(rare_runs(texts, rarity, min_similarity), "rare-runs")
+    across = stored(runs.groupBy(F.col("run").alias("held")).agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                    .where("low != high").select("held"), "runs-across")
+    runs = stored(likely_in(runs, "run", across, "held").join(across, F.col("run") == F.col("held")).drop("held"),
+                  "runs-to-pair")
+    x, y = runs.where("lighter").alias("x"), runs.alias("y")
+    least = min_similarity / (1 + min_similarity) - 1e-5
+    can_match = ((F.col("x.run") == F.col("y.run")) & (F.col("x.root") != F.col("y.root"))
+                 & (F.struct("x.total", "x.text_id") < F.struct("y.total", "y.text_id"))
+                 & (F.least("x.rest", "y.rest") >= least * (F.col("x.total") + F.col("y.total"))))
+    return (x.join(y, can_match).select(F.least("x.text_id", "y.text_id").alias("a"),
+                                        F.greatest("x.text_id", "y.text_id").alias("b")).distinct())
+
+
 def weighted_jaccard(a: np.ndarray, b: np.ndarray, rarity: np.ndarray) -> float:
     """Sum of the smaller weights over the sum of the larger weights of the runs of two texts."""
     (runs_a, weights_a), (runs_b, weights_b) = weighted_shingles(a, rarity), weighted_shingles(b, rarity)
@@ -186,16 +260,17 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray, rarity: np.ndarray) -> float:
     return shared / max(float(weights_a.sum()) + float(weights_b.sum()) - shared, 1e-9)
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, min_similarity: float) -> DataFrame:
-    """The pairs whose weighted Jaccard similarity is high enough, with it.
-
-    ``docs`` has ``doc_id`` and ``text``. Only documents that are in a pair are moved to be compared.
-    """
+def compared_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``text_id`` and ``words`` of the texts in ``pairs``. Only these are moved out of ``docs``."""
     named = stored(pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "compared")
-    texts = stored(likely_in(docs, "doc_id", named, "text_id").select("doc_id", words_as_numbers("text").alias("words"))
-                   .join(named, F.col("doc_id") == F.col("text_id")).select("text_id", "words")
-                   .dropDuplicates(["text_id"]), "compared-texts")
-    both = (pairs.join(texts.toDF("a", "words_a"), "a").join(texts.toDF("b", "words_b"), "b"))
+    return stored(likely_in(docs, "doc_id", named, "text_id").select("doc_id", words_as_numbers("text").alias("words"))
+                  .join(named, F.col("doc_id") == F.col("text_id")).select("text_id", "words")
+                  .dropDuplicates(["text_id"]), "compared-texts")
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, min_similarity: float) -> DataFrame:
+    """The pairs of ``texts`` (``text_id`` and ``words``) whose weighted Jaccard similarity is high enough, with it."""
+    both = pairs.join(texts.toDF("a", "words_a"), "a").join(texts.toDF("b", "words_b"), "b")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,8 +314,18 @@ def group_near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataF
     signed = stored(sign_documents(read, rarity), "signatures")
     texts = stored(signed.where(F.col("digest").isNotNull()).groupBy("digest")
                    .agg(F.min("doc_id").alias("text_id"), F.first("bands").alias("bands")), "texts")
-    pairs = stored(candidate_pairs(texts), "pairs")
-    groups = connected_groups(similar_pairs(pairs, docs, rarity, min_similarity))
+    shared = shared_buckets(texts)
+    pairs = stored(candidate_pairs(shared), "pairs")
+    compared = compared_texts(pairs, docs)
+    links = stored(similar_pairs(pairs, compared, rarity, min_similarity).select("a", "b"), "links")
+    groups = connected_groups(links)
+    crowded = shared.where(F.col("size") > HUBS + 1).select("text_id").distinct()
+    apart = stored(compared.join(crowded, "text_id").join(groups, F.col("text_id") == F.col("node"), "left")
+                   .select("text_id", F.coalesce("root", "text_id").alias("root"), "words"), "crowded-texts")
+    pairs = stored(unlinked_pairs(apart, rarity, min_similarity), "pairs")
+    more = stored(similar_pairs(pairs, compared, rarity, min_similarity).select("a", "b"), "links")
+    if not more.isEmpty():
+        groups = connected_groups(links.union(more))
     named = texts.select(F.col("digest").alias("same"), "text_id").join(groups, F.col("text_id") == F.col("node"), "left")
     return (signed.join(named, F.col("digest") == F.col("same"), "left")
             .select("doc_id", F.coalesce("root", "text_id", "doc_id").alias("group_id")))
