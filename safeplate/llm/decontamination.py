@@ -1,45 +1,23 @@
-"""Benchmark decontamination with SimHash, in DataFrame operations only.
+"""Benchmark decontamination with weighted shingles, in DataFrame operations only.
 
-Windows as long as a benchmark item are laid over the documents and given a SimHash of 64 bits. Fingerprints
-within the radius of each other agree on one of ``radius`` + 1 blocks of bits at least, so a join on blocks finds
-all of them. The weighted shingles of window and item then decide.
+Windows as long as a benchmark item are laid over the documents, and the weighted shingles of window and item decide.
 
 A window can only match an item that it shares a shingle with. So windows are laid only where a document has a
-shingle of some item, at the place that the shingle has in the item. This loses no match.
+shingle of some item, at the place that the shingle has in the item. A window that lacks all of an item's heaviest
+shingles lacks too much weight to match, so windows and items are joined on these. Neither step loses a match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safeplate.llm.shingles import shingle_hashes, word_hashes
 from safeplate.llm.tables import read_corpus, stored, without
 
-BITS = 64
-
-
-def simhash(hashes: str) -> Column:
-    """The SimHash of an array column of word hashes: each bit is the majority of that bit in the words."""
-
-    def majority(bit: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
-        return F.when(2 * ones > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(0)
-
-    return F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), majority), F.lit(0).cast("long"),
-                       lambda bits, bit: bits.bitwiseOR(bit))
-
-
-def _blocks(fingerprint: str, radius: int) -> Column:
-    """The fingerprint cut into ``radius`` + 1 blocks, each with its number."""
-    edges = [BITS * i // (radius + 1) for i in range(radius + 2)]
-    return F.array(*[F.struct(F.lit(i).alias("number"),
-                              F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("bits"))
-                     for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False))])
-
 
 def benchmark_items(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """Fingerprint and weighted shingles of every item with five words or more.
+    """Words and weighted shingles of every item with five words or more.
 
     A shingle that many items share, such as a common way to put a question, weighs less.
     """
@@ -51,10 +29,24 @@ def benchmark_items(benchmark: DataFrame, item: str = "item_id", text: str = "te
                .select("shingle", F.log(1 + total / F.col("count")).alias("weight")))
     weighted = (listed.select("item_id", "item_words", F.explode("shingles").alias("shingle")).join(weights, "shingle")
                 .groupBy("item_id", "item_words").agg(F.collect_list(F.struct("shingle", "weight")).alias("weighted")))
-    return stored(weighted.withColumn("item_print", simhash("item_words")), "benchmark-items")
+    return stored(weighted, "benchmark-items")
+
+
+def heaviest_shingles(items: DataFrame, min_similarity: float) -> DataFrame:
+    """The items' ``item_id``, ``length`` and ``weighted``, once for each ``shingle`` of the heaviest ones.
+
+    Together these weigh more than a matching window can lack.
+    """
+    heavier = (Window.partitionBy("item_id", "item_words").orderBy(F.desc("one.weight"), "one.shingle")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    total = F.aggregate("weighted", F.lit(0.0), lambda total, s: total + s["weight"])
+    return (items.withColumn("one", F.explode("weighted"))
+            .withColumn("before", F.coalesce(F.sum("one.weight").over(heavier), F.lit(0.0)))
+            .where(F.col("before") <= (1 - min_similarity + 1e-6) * total)
+            .select("item_id", F.size("item_words").alias("length"), "weighted", F.col("one.shingle").alias("shingle")))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, radius: int = 7, min_similarity: float = 0.8) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """The benchmark items that each document holds.
 
     One row per ``doc_id`` and ``item_id`` with ``start`` (the passage's first word, from 0) and ``similarity``: the
@@ -77,12 +69,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, radius: int = 7, m
                .select("doc_id", "__words", F.explode("laid").alias("window"))
                .select("doc_id", start.alias("start"), F.col("window.length").alias("length"),
                        F.slice("__words", start + 1, end - start).alias("words"))
-               .withColumns({"print": simhash("words"), "shingles": shingle_hashes("words")}))
-    keyed = items.withColumns({"length": F.size("item_words"), "block": F.explode(_blocks("item_print", radius))})
+               .select("doc_id", "start", "length", shingle_hashes("words").alias("shingles")))
+    keyed = heaviest_shingles(items, min_similarity)
     shared = F.filter("weighted", lambda s: F.array_contains("shingles", s["shingle"]))
     weight = lambda found: F.aggregate(found, F.lit(0.0), lambda total, s: total + s["weight"])
-    return (windows.withColumn("block", F.explode(_blocks("print", radius))).join(keyed, ["length", "block"])
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+    return (windows.withColumn("shingle", F.explode(F.array_distinct("shingles"))).join(keyed, ["length", "shingle"])
             .withColumn("similarity", F.round(weight(shared) / weight(F.col("weighted")), 6))
             .where(F.col("similarity") >= min_similarity)
             .groupBy("doc_id", "item_id")
@@ -90,9 +81,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, radius: int = 7, m
             .select("doc_id", "item_id", (-F.col("best.before")).alias("start"), F.col("best.similarity").alias("similarity")))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, radius: int = 7, min_similarity: float = 0.8) -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; all others stay as they are."""
-    held = stored(find_contamination(docs, benchmark, radius, min_similarity).select(F.col("doc_id").alias("__id"))
+    held = stored(find_contamination(docs, benchmark, min_similarity).select(F.col("doc_id").alias("__id"))
                   .distinct(), "contaminated")
     return without(docs, "doc_id", held, "__id")
 
