@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safeplate.llm.shingles import shingle_hashes, word_hashes
-from safeplate.llm.tables import read_corpus, stored, without
+from safeplate.llm.tables import numbered, read_corpus, stored, without
 
 
 def benchmark_items(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
@@ -82,10 +82,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all others stay as they are."""
-    held = stored(find_contamination(docs, benchmark, min_similarity).select(F.col("doc_id").alias("__id"))
-                  .distinct(), "contaminated")
-    return without(docs, "doc_id", held, "__id")
+    """``docs`` without the rows that hold a benchmark item, whatever their ``doc_id``; all others stay as they are."""
+    rows = numbered(docs)
+    found = find_contamination(rows.select(F.col("__number").alias("doc_id"), "text"), benchmark, min_similarity)
+    held = stored(found.select(F.col("doc_id").alias("__id")).distinct(), "contaminated")
+    return without(rows, "__number", held, "__id").drop("__number")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safeplate.llm.shingles import SHINGLE, WORD
-from safeplate.llm.tables import likely_in, read_corpus, stored, without
+from safeplate.llm.tables import likely_in, numbered, read_corpus, stored, without
 
 #: A band is shared if all its samples are. At similarity 0.8, 0.3 % of pairs share no band; at 0.85, 0.05 %.
 BANDS, SAMPLES = 8, 3
@@ -332,10 +332,18 @@ def group_near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest ``doc_id``; its columns stay as they are."""
-    others = stored(group_near_duplicates(docs, min_similarity).where("doc_id != group_id")
-                    .select(F.col("doc_id").alias("__id")).distinct(), "near-duplicates")
-    return without(docs, "doc_id", others, "__id")
+    """``docs`` with one row of each group, one with the smallest ``doc_id``; its columns stay as they are.
+
+    Rows are judged by their texts, so a ``doc_id`` may be null or stand on several rows.
+    """
+    rows = numbered(docs)
+    groups = stored(group_near_duplicates(rows.select(F.col("__number").alias("doc_id"), "text"), min_similarity)
+                    .toDF("__id", "group_id"), "row-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__number"))["__number"]
+    kept = (rows.select("__number", "doc_id").join(groups, F.col("__number") == F.col("__id"))
+            .groupBy("group_id").agg(first.alias("kept")))
+    others = stored(groups.join(kept, F.col("__id") == F.col("kept"), "left_anti").select("__id"), "near-duplicates")
+    return without(rows, "__number", others, "__id").drop("__number")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

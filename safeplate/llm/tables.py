@@ -24,6 +24,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """A stored copy of ``rows`` with ``__number``, a number of each row's own, whatever ids the rows repeat or lack."""
+    return stored(rows.withColumn("__number", F.monotonically_increasing_id()), "numbered")
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     """All of ``rows``, or about ``max_rows`` of them chosen by the hash of ``key`` when there are more.
 
