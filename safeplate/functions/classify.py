@@ -108,10 +108,9 @@ def hazard_rule(col: Column | str, rules: HazardRules = DEFAULT_RULES) -> Column
         ok = (n == 0) | ((n == 1) & allergen_context) | ((n == 2) & undeclared)
         return F.when(acc > 0, acc).when(low.contains(k) & ok, r).otherwise(F.lit(0))
 
-    found = F.aggregate(keywords, F.lit(0), step)
-    return (F.when(low.isNull() | (low == ""), F.lit(1))
-            .when(found > 0, found)
-            .otherwise(F.lit(other)))
+    # the last step of the fold turns "none" into a rule, so that nothing outside uses the fold twice
+    found = F.aggregate(keywords, F.lit(0), step, lambda acc: F.when(acc > 0, acc).otherwise(F.lit(other)))
+    return F.when(low.isNull() | (low == ""), F.lit(1)).otherwise(found)
 
 
 def classify_reasons(df: DataFrame, col: str = "reason", rules: HazardRules = DEFAULT_RULES,

@@ -70,6 +70,9 @@ def split_hazards(col: str = "hazards"):
     return substance, category
 
 
+#: The older EU layout counts from the first of these days up to the second, the current one from there on.
+LEGACY_FROM = "2012-01-01"
+CURRENT_FROM = "2021-01-01"
 RASFF_COLUMNS = ["reference", "layout", "date", "notifying_country", "origin", "classification", "risk_decision",
                  "subject", "product", "category", "distribution", "action_taken", "substance", "hazard_category"]
 
@@ -77,8 +80,7 @@ RASFF_COLUMNS = ["reference", "layout", "date", "notifying_country", "origin", "
 def conform_rasff_legacy(legacy: DataFrame) -> DataFrame:
     d = parse_legacy_notification_date("date")
     return (legacy.withColumn("date", d)
-            .where((F.col("date") >= F.lit("2012-01-01").cast("timestamp_ntz"))
-                   & (F.col("date") < F.lit("2021-01-01").cast("timestamp_ntz")))
+            .where((F.col("date") >= LEGACY_FROM) & (F.col("date") < CURRENT_FROM))
             .select("reference", F.lit("legacy").alias("layout"), "date",
                     F.col("notifying").alias("notifying_country"), "origin", "type",
                     F.col("type2").alias("classification"), F.lit(None).cast("string").alias("risk_decision"),
@@ -90,7 +92,7 @@ def conform_rasff_legacy(legacy: DataFrame) -> DataFrame:
 def conform_rasff_current(current: DataFrame) -> DataFrame:
     substance, category = split_hazards("hazards")
     return (current.withColumn("date", parse_current_notification_date("date"))
-            .where(F.col("date") >= F.lit("2021-01-01").cast("timestamp_ntz"))
+            .where(F.col("date") >= CURRENT_FROM)
             .select("reference", F.lit("current").alias("layout"), "date", "notifying_country", "origin", "type",
                     "classification", "risk_decision", "subject", F.lit(None).cast("string").alias("product"),
                     "category", "distribution", F.lit(None).cast("string").alias("action_taken"),
@@ -131,15 +133,19 @@ def load_uk_alerts(items: DataFrame) -> DataFrame:
     )
 
 
+def latest_snapshot_name(raw: DataFrame) -> DataFrame:
+    """One row with the name of the newest landed outbreak snapshot; null if there is none."""
+    eligible = F.col("snapshot").startswith("cdc_nors_") & ~F.col("snapshot").contains("validation")
+    return raw.where(eligible).agg(F.max("snapshot").alias("snapshot"))
+
+
 def latest_snapshot_rows(raw: DataFrame) -> DataFrame:
     """Rows of the newest landed outbreak snapshot (validation files ignored).
 
     The snapshot name is found by a one-row aggregate that is broadcast back,
     so the choice is made on the cluster without collecting anything.
     """
-    eligible = F.col("snapshot").startswith("cdc_nors_") & ~F.col("snapshot").contains("validation")
-    latest = raw.where(eligible).agg(F.max("snapshot").alias("snapshot"))
-    return raw.join(F.broadcast(latest), "snapshot", "left_semi")
+    return raw.join(F.broadcast(latest_snapshot_name(raw)), "snapshot", "left_semi")
 
 
 def _count(col: str):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from safeplate.functions.classify import classify_reasons
 from safeplate.functions.dates import parse_alert_created, parse_recall_date
-from safeplate.functions.lookups import rasff_severity
+from safeplate.functions.lookups import industry_product_type, rasff_severity
 from safeplate.functions.text import strip_ws
 from safeplate.operators import feeds
 from safeplate.plans.reports import _year
@@ -92,7 +92,6 @@ def adverse_events_by_product_type_year(spark: SparkSession, root: str) -> DataF
 def caers_top_reactions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k most reported reactions per product type (each reaction once per report row)."""
     reports = feeds.caers_food_reports(read_feed(spark, root, "caers_reports"))
-    from safeplate.functions.lookups import industry_product_type
     typed = reports.select(industry_product_type(F.get(F.col("products"), 0)["industry_name"]).alias("product_type"),
                            F.explode(F.array_distinct(F.col("reactions"))).alias("reaction"))
     counts = typed.where(F.col("reaction").isNotNull()).groupBy("product_type", "reaction").agg(
@@ -102,6 +101,34 @@ def caers_top_reactions(spark: SparkSession, root: str, k: int = 10) -> DataFram
             .select("product_type", "rank", "reaction", "reports"))
 
 
+def reaction_signals(reports: DataFrame) -> DataFrame:
+    """Reactions that ``reports`` name unusually often for a product type, by the proportional reporting ratio.
+
+    ``reports`` has ``report_number``, ``product_type`` and ``reactions``. Rows with the same number are copies, and a
+    reaction counts once per report. The ratio is null if no report of another type names the reaction.
+    """
+    named = F.array_except("reactions", F.array(F.lit(None).cast("string")))  # without nulls and repeats
+    # one more entry, null, stands for the report itself
+    entries = F.concat(F.coalesce(named, F.array().cast("array<string>")), F.array(F.lit(None).cast("string")))
+    counts = (reports.dropDuplicates(["report_number"]).select("product_type", F.explode(entries).alias("reaction"))
+              .groupBy("product_type", "reaction").agg(F.count("*").alias("reports")))
+    types = counts.where("reaction is null").select(F.col("product_type").alias("__type"), F.col("reports").alias("type_reports"))
+    everywhere = types.agg(F.sum("type_reports").alias("all_reports"))
+    named_by = F.sum("reports").over(Window.partitionBy("reaction"))
+    out = (counts.where("reaction is not null").withColumn("reaction_reports", named_by)
+           .join(types, F.col("product_type").eqNullSafe(F.col("__type"))).crossJoin(F.broadcast(everywhere)))  # one row
+    elsewhere = F.try_divide(F.col("reaction_reports") - F.col("reports"), F.col("all_reports") - F.col("type_reports"))
+    return out.select("product_type", "reaction", "reports", "type_reports", "reaction_reports", "all_reports",
+                      F.try_divide(F.col("reports") / F.col("type_reports"), elsewhere).alias("prr"))
+
+
+def adverse_reaction_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Reactions reported unusually often for each product type, over all food adverse-event reports."""
+    reports = feeds.caers_food_reports(read_feed(spark, root, "caers_reports"))
+    product_type = industry_product_type(F.get(F.col("products"), 0)["industry_name"])
+    return reaction_signals(reports.select("report_number", product_type.alias("product_type"), "reactions"))
+
+
 def firm_recall_history(spark: SparkSession, root: str) -> DataFrame:
     """Recall history of every FDA recalling firm."""
     fda = RecallStar(spark, root).fda

@@ -205,6 +205,59 @@ def yearly_summary_report(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("category_rows", F.lit(0)).cast("bigint").alias("category_rows")))
 
 
+SLICERS = ("year", "source", "usa_class_level")
+
+
+def cube(recalls: DataFrame) -> DataFrame:
+    """Every measure of the recalls for every setting of the year, source and class slicers.
+
+    ``recalls`` has the slicers and ``severity_level``, ``company_key``, ``state`` and ``product_category``. A setting
+    uses some of the slicers, named in ``sliced_by``; null is a value like any other. Each recall is counted under its
+    year, company, state and category, and these counts are added up by setting. So distinct counts are exact, and
+    what is shuffled grows with the values that occur, not with the recalls.
+    """
+    def member(kind: str, value: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(value).cast("string").alias("value"))
+
+    members = F.array(member("year", "year"), member("company", "company_key"), member("state", "state"),
+                      member("category", "product_category"))
+    counted = (recalls.select(*SLICERS, "severity_level", F.inline(members)).groupBy(*SLICERS, "kind", "value")
+               .agg(F.count("*").alias("n"), F.count_if(F.col("severity_level") == "High").alias("high")))
+    settings = [[s for i, s in enumerate(SLICERS) if bits >> i & 1] for bits in range(2 ** len(SLICERS))]
+    slices = F.array(*[F.struct(F.lit(",".join(used)).alias("sliced_by"),
+                                *[(F.col(s) if s in used else F.lit(None).cast("int" if s == "year" else "string")).alias(f"by_{s}")
+                                  for s in SLICERS]) for used in settings])
+    keys = ["sliced_by", *[f"by_{s}" for s in SLICERS]]
+    class1 = F.sum(F.when(F.col("usa_class_level") == "Class I", F.col("n")).otherwise(0)).alias("class1")
+    per_member = (counted.select("usa_class_level", "kind", "value", "n", "high", F.inline(slices))
+                  .groupBy(*keys, "kind", "value").agg(F.sum("n").alias("n"), F.sum("high").alias("high"), class1))
+
+    def of(kind: str, value: Column) -> Column:
+        return F.when(F.col("kind") == kind, value)
+
+    total = F.sum(of("year", F.col("n")))
+    return per_member.groupBy(*keys).agg(
+        total.alias("total_recalls"), F.sum(of("year", F.col("high"))).alias("high_severity_recalls"),
+        (F.sum(of("year", F.col("class1"))) / total).alias("class1_share"),
+        F.count(of("company", F.lit(1))).alias("companies"),
+        F.count_if((F.col("kind") == "company") & (F.col("n") > 1)).alias("repeat_offenders"),
+        F.count(of("state", F.lit(1))).alias("states_with_recalls"),
+        F.count(of("category", F.lit(1))).alias("product_categories_affected"),
+        F.avg(of("year", F.when(F.col("value").isNotNull(), F.col("n") / 12))).alias("average_monthly_recalls"),
+    ).withColumnsRenamed({f"by_{s}": s for s in SLICERS})
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The measures of all recalls for every setting of the dashboard's slicers, ready to look up."""
+    star = open_star(spark, root)
+    levels = star.dim_classification.select("classification_key", "usa_class_level", "severity_level")
+    return cube(star.fact_recalls.select("source", "date_key", "geography_key", "classification_key", "product_key", "company_key")
+                .join(levels, "classification_key", "left")
+                .join(star.dim_geography.select("geography_key", "state"), "geography_key", "left")
+                .join(star.dim_product.select("product_key", "product_category"), "product_key", "left")
+                .join(F.broadcast(star.dim_date.select("date_key", "year")), "date_key", "left"))
+
+
 # ---- time intelligence ---------------------------------------------------
 
 def _daily(star: RecallStar | WrittenStar, where: Mapping[str, object] | None = None, by: Sequence[str] = ()) -> DataFrame:
