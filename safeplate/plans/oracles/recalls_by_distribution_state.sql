@@ -71,21 +71,21 @@ WITH ranked AS (
         ('WI', 'Wisconsin'),
         ('WY', 'Wyoming')
 ), cleaned AS (
-    -- names that hold another place's name are replaced by their codes first
-    SELECT *, coalesce(regexp_replace(regexp_replace(distribution_pattern,
-                  '(^|[^\pL])(?i:washington),? DC($|[^\pL])', '\1DC\2', 'g'),
-                  '(^|[^\pL])(?i:west virginia)($|[^\pL])', '\1WV\2', 'g'), '') AS sold,
+    -- every character between letters is doubled, so that one can end a name and the next begin another
+    SELECT recall_number, date_key, classification,
+           regexp_replace(coalesce(distribution_pattern, ''), '([^\pL])', '\1\1', 'g') AS sold,
            coalesce(contains(lower(distribution_pattern), 'nationwide'), false) AS nationwide
     FROM fda
+), hit AS (
+    SELECT DISTINCT recall_number, replace(unnest(regexp_extract_all(sold,
+        '(?:^|[^\pL])((?i:washington)(?:,,)?  DC|(?i:District  of  Columbia|North  Carolina|South  Carolina|Massachusetts|New  Hampshire|West  Virginia|North  Dakota|Pennsylvania|Rhode  Island|South  Dakota|Connecticut|Mississippi|Puerto  Rico|California|New  Jersey|New  Mexico|Washington|Louisiana|Minnesota|Tennessee|Wisconsin|Arkansas|Colorado|Delaware|Illinois|Kentucky|Maryland|Michigan|Missouri|Nebraska|New  York|Oklahoma|Virginia|Alabama|Arizona|Florida|Georgia|Indiana|Montana|Vermont|Wyoming|Alaska|Hawaii|Kansas|Nevada|Oregon|Idaho|Maine|Texas|Iowa|Ohio|Utah)|AL|AK|AZ|AR|CA|CO|CT|DE|DC|FL|GA|HI|ID|IL|IN|IA|KS|KY|LA|ME|MD|MA|MI|MN|MS|MO|MT|NE|NV|NH|NJ|NM|NY|NC|ND|OH|OK|OR|PA|PR|RI|SC|SD|TN|TX|UT|VT|VA|WA|WV|WI|WY)(?:$|[^\pL])', 1)), '  ', ' ') AS hit
+    FROM cleaned
 ), named AS (
-    SELECT code AS state, cleaned.* FROM cleaned JOIN place
-      ON (nationwide AND code <> 'PR') OR regexp_matches(sold, '(^|[^\pL])(' || code || '|(?i:' || name || '))($|[^\pL])')
-), counted AS (
-    SELECT state, date_key, classification, nationwide FROM named
-    UNION ALL
-    SELECT NULL, date_key, classification, nationwide FROM cleaned
-    WHERE recall_number NOT IN (SELECT recall_number FROM named)
+    SELECT recall_number, code FROM hit JOIN place
+      ON hit = code OR lower(hit) = lower(name) OR (code = 'DC' AND lower(hit) LIKE 'washington%dc')
+    UNION
+    SELECT recall_number, code FROM cleaned CROSS JOIN place WHERE nationwide AND code <> 'PR'
 )
-SELECT state, CAST(date_key // 10000 AS INTEGER) AS year, count(*) AS recalls,
+SELECT code AS state, CAST(date_key // 10000 AS INTEGER) AS year, count(*) AS recalls,
        count(*) FILTER (classification = 'Class I') AS class1_recalls, count(*) FILTER (nationwide) AS nationwide_recalls
-FROM counted GROUP BY 1, 2
+FROM cleaned LEFT JOIN named USING (recall_number) GROUP BY 1, 2
