@@ -11,6 +11,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +31,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
-TOKEN = re.compile(r"([A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
-BASE64_LINES = re.compile(r"[A-Za-z0-9+/]{16,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Three runs parted by dots. A token starts where a run does, so a run is read no more than three times.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(?=([A-Za-z0-9_-]{10,}+)\.([A-Za-z0-9_-]{2,}+)\.([A-Za-z0-9_-]*+))")
+#: Lines of base64 as they stand in key files, indented in YAML, or with escaped line breaks in JSON.
+BASE64_LINES = re.compile(r"(?<!\\)[A-Za-z0-9+/]{16,}+(?:(?:(?:\\r)?\\n|\r?\n[ \t]*+)[A-Za-z0-9+/]++)*+={0,2}")
+BASE64_LINE = re.compile(r"(?:(?:\\r)?\\n|\r?\n[ \t]*+)?([A-Za-z0-9+/]++)")
+#: How the base64 of a DER sequence and of an OpenSSH key begin.
+KEY_STARTS = ("M", "b3BlbnNzaC1rZXktdjE")
 HEX_BYTES = re.compile(r"(?:[0-9a-fA-F]{2}){24,}")
+#: An RSA key of several primes has the most elements of all keys: a version, eight numbers and the other primes.
+MOST_ELEMENTS = 10
 OPENSSH = b"openssh-key-v1\x00"
 
 
@@ -61,14 +71,33 @@ def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
     return tag, at, at + size
 
 
-def private_key_bytes(data: bytes) -> int:
+class Base64Bytes:
+    """The bytes that base64 text from a place on stands for, decoded only where they are read."""
+
+    def __init__(self, text: str, start: int) -> None:
+        self._text, self._start = text, start
+
+    def __len__(self) -> int:
+        return (len(self._text) - self._start) * 3 // 4
+
+    def __getitem__(self, place: int | slice) -> int | bytes:
+        if isinstance(place, int):
+            return self[place : place + 1][0]
+        first, end = place.start or 0, min(place.stop, len(self))
+        if first >= end:
+            return b""
+        quads = self._text[self._start + first // 3 * 4 : self._start + -(-end // 3) * 4]
+        return base64.b64decode(quads + "=" * (-len(quads) % 4))[first % 3 : first % 3 + end - first]
+
+
+def private_key_bytes(data: bytes | Base64Bytes) -> int:
     """How many leading bytes of ``data`` are a private key; 0 if they are none.
 
     A DER key is a sequence of a small version number followed by elements that fill it exactly: integers
     (RSA), an algorithm and an octet string (PKCS 8) or an octet string (elliptic curves). An OpenSSH key
     starts with its name and goes on with strings that carry their lengths.
     """
-    if data.startswith(OPENSSH):
+    if data[: len(OPENSSH)] == OPENSSH:
         at = len(OPENSSH)
         for _ in range(3):  # cipher, key derivation, its options
             at += 4 + int.from_bytes(data[at : at + 4])
@@ -84,7 +113,7 @@ def private_key_bytes(data: bytes) -> int:
     tags, at = [], outer[1]
     while at < outer[2]:
         inner = _element(data, at)
-        if inner is None or inner[2] > outer[2]:
+        if inner is None or inner[2] > outer[2] or len(tags) == MOST_ELEMENTS:
             return 0
         if not tags and (inner[0] != 2 or data[inner[1] : inner[2]] not in (b"\x00", b"\x01")):
             return 0
@@ -94,20 +123,22 @@ def private_key_bytes(data: bytes) -> int:
     return outer[2] if known else 0
 
 
-def _key_end(text: str, start: int, end: int) -> int:
-    """Where the base64 private key that starts at ``start`` ends; 0 if there is none."""
-    run = re.sub(r"[\r\n=]", "", text[start:end])
-    size = private_key_bytes(base64.b64decode(run[: len(run) // 4 * 4] + (run[len(run) // 4 * 4 :] + "==")[:4]
-                                              if len(run) % 4 > 1 else run[: len(run) // 4 * 4]))
-    if not size:
-        return 0
-    left, at = -(-size * 8 // 6), start
-    while left:
-        left -= text[at] not in "\r\n"
-        at += 1
-    while at < end and text[at] == "=":
-        at += 1
-    return at
+def _private_keys(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Start and end of the private keys in a run of base64 lines; a key begins where a line does."""
+    lines = [m.span(1) for m in BASE64_LINE.finditer(text, start, end)]
+    run = "".join(text[a:b] for a, b in lines)
+    before = [0, *accumulate(b - a for a, b in lines)]
+    free = 0
+    for (at, _), place in zip(lines, before, strict=False):
+        if place < free or not run.startswith(KEY_STARTS, place):
+            continue
+        if size := private_key_bytes(Base64Bytes(run, place)):
+            free = place + -(-size * 8 // 6)
+            last = bisect_left(before, free) - 1
+            stop = lines[last][0] + free - before[last]
+            while stop < end and text[stop] == "=":
+                stop += 1
+            yield at, stop
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
@@ -121,10 +152,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if LONG_RUN.search(text):
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
         spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-        spans += [("signed_token", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[1], m[2])]
-        for m in BASE64_LINES.finditer(text):
-            if end := _key_end(text, *m.span()):
-                spans.append(("private_key", m.start(), end))
+        spans += [("signed_token", m.start(), m.end(3)) for m in TOKEN.finditer(text) if is_signed_token(m[1], m[2])]
+        spans += [("private_key", *key) for m in BASE64_LINES.finditer(text) for key in _private_keys(text, *m.span())]
         for m in HEX_BYTES.finditer(text):
             if size := private_key_bytes(binascii.unhexlify(m[0])):
                 spans.append(("private_key", m.start(), m.start() + 2 * size))
