@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from safeplate.llm.tables import read_corpus, running_total, stored
+from safeplate.llm.tables import PLACE, read_corpus, running_total, stored, with_places
 
 #: Expected copies are whole multiples of 2**-UNIT_BITS, so their sums are exact in any order.
 UNIT_BITS = 24
@@ -58,7 +58,12 @@ def mix_copies(docs: DataFrame, weights: list[float], max_repeats: float = 3.0,
     sources form a source of their own; a source without words has target 0 and copies 0. The same rows give
     the same result in every run.
     """
-    sized = stored(docs.select("doc_id", "source",
+    return _copies(docs, weights, max_repeats, seed, [])
+
+
+def _copies(docs: DataFrame, weights: list[float], max_repeats: float, seed: int, keys: list[str]) -> DataFrame:
+    """The result of ``mix_copies`` with the columns ``keys`` of ``docs``."""
+    sized = stored(docs.select(*keys, "doc_id", "source",
                                F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
                    "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -68,7 +73,7 @@ def mix_copies(docs: DataFrame, weights: list[float], max_repeats: float = 3.0,
     rate = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * unit)).otherwise(0)
     expected = (sized.join(targets, F.col("source").eqNullSafe(F.col("__source"))).drop("__source", "weight")
                 .withColumn("__expected", rate.cast("long")))
-    order = [F.col("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
+    order = [F.col("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), *map(F.col, keys)]
     summed = stored(running_total(expected, ["source"], order, F.col("__expected"), "__before"), "expected")
     first = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << UNIT_BITS))
 
@@ -90,13 +95,14 @@ def mix_copies(docs: DataFrame, weights: list[float], max_repeats: float = 3.0,
 def mix_documents(docs: DataFrame, weights: list[float], max_repeats: float = 3.0, seed: int = 17) -> DataFrame:
     """The mixed corpus itself: each row of ``docs`` as often as the mix takes it, with the same columns.
 
-    Rows that repeat a ``doc_id`` count as one document and are each taken as often as its first row.
+    Every row is a document of its own, also if rows repeat a ``doc_id`` or have none.
     """
-    copies = (mix_copies(docs, weights, max_repeats, seed)
-              .groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies")).where("__copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__id")))
+    rows = with_places(docs)
+    copies = (_copies(rows, weights, max_repeats, seed, PLACE).groupBy(*[F.col(c).alias(f"{c}_of") for c in PLACE])
+              .agg(F.max("copies").alias("__copies")).where("__copies > 0"))
+    return (rows.join(copies, [F.col(c) == F.col(f"{c}_of") for c in PLACE])
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+            .select(*[rows[c] for c in docs.columns]))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -41,12 +41,12 @@ def shard_of(key: Column, n_shards: int) -> Column:
     return bucket(F.xxhash64(key))
 
 
-def assign_shards(docs: DataFrame, n_shards: int, key: str = "doc_id", name: str = "shard") -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int, key: Column | str = "doc_id", name: str = "shard") -> DataFrame:
     """``docs`` with the shard of each row in column ``name``, which replaces a column of that name.
 
     Every row is kept, repeated rows included; rows with equal keys share a shard. No rows are shuffled.
     """
-    return docs.withColumn(name, shard_of(F.col(key), n_shards))
+    return docs.withColumn(name, shard_of(F.col(key) if isinstance(key, str) else key, n_shards))
 
 
 def sharded_documents(spark: SparkSession, root: str, n_shards: int = 24) -> DataFrame:

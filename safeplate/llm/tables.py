@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,21 @@ def numbered(rows: DataFrame) -> DataFrame:
     return stored(rows.withColumn("__number", F.monotonically_increasing_id()), "numbered")
 
 
+#: Columns that tell the rows of a table apart.
+PLACE = ["__file", "__row"]
+
+
+def with_places(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``PLACE``, which tells them apart whatever ids they repeat or lack.
+
+    For tables read from Parquet it is the place in the files, which costs no copy; others are numbered in one.
+    """
+    try:
+        return rows.select("*", F.xxhash64("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    except AnalysisException:
+        return numbered(rows).withColumn("__file", F.lit(0)).withColumnRenamed("__number", "__row")
+
+
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     """All of ``rows``, or about ``max_rows`` of them chosen by the hash of ``key`` when there are more.
 
