@@ -7,6 +7,7 @@ shared folder and hands it to the next one, so a lost executor costs no more tha
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from safeplate.llm import decontamination, mixing, near_duplicates, quality, sharding
 from safeplate.llm.tables import read_corpus, stored
@@ -36,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard of each document; copies of a document share it."""
-    return sharding.assign_shards(docs, N_SHARDS)
+    """Add the shard of each document; copies of a document share it. Those without an id go by their text."""
+    key = F.coalesce(F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
+    return sharding.assign_shards(docs, N_SHARDS, key)
 
 
 STAGES = [
