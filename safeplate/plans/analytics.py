@@ -13,7 +13,7 @@ from safeplate.functions.lookups import industry_product_type, rasff_severity
 from safeplate.functions.text import strip_ws
 from safeplate.operators import feeds
 from safeplate.plans.reports import _year
-from safeplate.plans.star import RecallStar, WrittenStar
+from safeplate.plans.star import RecallStar, WrittenStar, open_star
 from safeplate.sources.scratch import work_dir
 from safeplate.sources.tables import read_feed
 
@@ -194,7 +194,7 @@ def severity_mix_by_source_year(spark: SparkSession, root: str) -> DataFrame:
 
 def vw_recalls_analysis(spark: SparkSession, root: str, register: bool = True) -> DataFrame:
     """The recall fact joined to geography in two roles, classification, product, company and calendar."""
-    return recalls_view(RecallStar(spark, root), register)
+    return recalls_view(open_star(spark, root), register)
 
 
 def recalls_view(star: RecallStar | WrittenStar, register: bool = True) -> DataFrame:
@@ -239,7 +239,7 @@ def recalls_view(star: RecallStar | WrittenStar, register: bool = True) -> DataF
 
 def vw_health_impact_analysis(spark: SparkSession, root: str, register: bool = True) -> DataFrame:
     """Every outbreak column except the date key, plus quarter, month name and ISO week from the calendar."""
-    return health_view(RecallStar(spark, root), register)
+    return health_view(open_star(spark, root), register)
 
 
 def health_view(star: RecallStar | WrittenStar, register: bool = True) -> DataFrame:

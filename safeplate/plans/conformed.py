@@ -19,9 +19,9 @@ from safeplate.sources.scratch import work_dir
 from safeplate.sources.tables import read_feed, write_table
 
 
-def load_fda_enforcement(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned FDA food recalls: first landing of each recall number, dates parsed."""
-    return RecallStar(spark, root).fda.select(*feeds.FDA_COLUMNS)
+def load_fda_enforcement(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write cleaned FDA food recalls as ``fda_enforcement``: first landing of each recall number, dates parsed."""
+    return _written(spark, RecallStar(spark, root).fda.select(*feeds.FDA_COLUMNS), "fda_enforcement", out)
 
 
 def load_fsis_recalls(spark: SparkSession, root: str) -> DataFrame:
@@ -33,16 +33,19 @@ def conform_fsis_api(spark: SparkSession, root: str) -> DataFrame:
     return feeds.conform_fsis_api(read_feed(spark, root, "fsis_api_records"))
 
 
-def load_rasff_notifications(spark: SparkSession, root: str) -> DataFrame:
-    return RecallStar(spark, root).rasff
+def load_rasff_notifications(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the notifications of both EU layouts as ``rasff_notifications``."""
+    return _written(spark, RecallStar(spark, root).rasff, "rasff_notifications", out)
 
 
 def load_uk_alerts(spark: SparkSession, root: str) -> DataFrame:
     return RecallStar(spark, root).uk
 
 
-def load_cdc_outbreaks(spark: SparkSession, root: str) -> DataFrame:
-    return RecallStar(spark, root).outbreaks
+def load_cdc_outbreaks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the outbreaks of the latest snapshot as ``fact_health_impact``, unless there are none."""
+    outbreaks = RecallStar(spark, root).outbreaks
+    return outbreaks if outbreaks.isEmpty() else _written(spark, outbreaks, "fact_health_impact", out)
 
 
 def stage_recalls(spark: SparkSession, root: str) -> DataFrame:
@@ -134,16 +137,16 @@ def split_rasff_hazards(spark: SparkSession, root: str) -> DataFrame:
     return current.select("reference", substance.alias("substance"), category.alias("hazard_category"))
 
 
-def dim_company(spark: SparkSession, root: str) -> DataFrame:
-    return RecallStar(spark, root).dim_company
+def dim_company(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(spark, RecallStar(spark, root).dim_company, "dim_company", out)
 
 
-def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return RecallStar(spark, root).dim_product
+def dim_product(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(spark, RecallStar(spark, root).dim_product, "dim_product", out)
 
 
-def dim_classification(spark: SparkSession, root: str) -> DataFrame:
-    return RecallStar(spark, root).dim_classification
+def dim_classification(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(spark, RecallStar(spark, root).dim_classification, "dim_classification", out)
 
 
 def dim_geography(spark: SparkSession, root: str) -> DataFrame:

@@ -287,7 +287,30 @@ class WrittenStar:
         """The recall fact, which has every column of the staged records but the source's class and product texts."""
         return self.fact_recalls
 
-    classified = staged_lookup = staged_products = staged_places = staged
+    classified = staged_products = staged_places = staged
+
+    @property
+    def staged_lookup(self) -> DataFrame:
+        """The recall fact with the state and country of the place of recall, from the geography dimension."""
+        place = self.dim_geography.select("geography_key", F.col("state").alias("state_text"), F.col("country").alias("notifying_text"))
+        return self.fact_recalls.join(place, "geography_key", "left")
+
+    @property
+    def fda(self) -> DataFrame:
+        """FDA recalls with ``state`` and ``classification``, from the dimensions."""
+        return self._with_class("FDA", "original_classification", "classification").withColumnRenamed("state_text", "state")
+
+    @property
+    def fsis(self) -> DataFrame:
+        return self._with_class("FSIS", "usa_class_level", "usa_class_level")
+
+    def _with_class(self, source: str, column: str, name: str) -> DataFrame:
+        level = self.dim_classification.select("classification_key", F.col(column).alias(name))
+        return self.staged_lookup.where(F.col("source") == source).join(level, "classification_key", "left")
+
+    @property
+    def adverse_events(self) -> DataFrame:
+        return self.fact_adverse_events
 
     @property
     def staged_classes(self) -> DataFrame:

@@ -91,11 +91,23 @@ def test_coverage_counts_distinct_members(spark, odd, star):
 @pytest.mark.parametrize("report", [
     reports.counts_by_source, reports.date_ranges, reports.recalls_by_year_source, reports.class_distribution,
     reports.top_product_categories, reports.top_companies, reports.recent_months, reports.health_by_year,
-    reports.taxonomy_distribution, measures.recall_counts, measures.severity_counts, measures.coverage_counts])
+    reports.taxonomy_distribution, measures.recall_counts, measures.severity_counts, measures.coverage_counts,
+    reports.top_states, reports.table_row_counts, measures.recalls_by_state_year, measures.recalls_by_top_state,
+    measures.top_recall_countries, measures.top_state_recalls, measures.dashboard_cube,
+    lambda spark, root: measures.recalls_by(spark, root, ["source", "state"])])
 def test_reports_from_a_written_warehouse_equal_those_from_feeds(spark, odd, warehouse, report):
     assert rows_of_spark(report(spark, warehouse)) == rows_of_spark(report(spark, odd))
 
 
+@pytest.mark.parametrize(("job", "table"), [
+    (conformed.load_fda_enforcement, "fda_enforcement"), (conformed.load_rasff_notifications, "rasff_notifications"),
+    (conformed.load_cdc_outbreaks, "fact_health_impact"), (conformed.dim_company, "dim_company"),
+    (conformed.dim_product, "dim_product"), (conformed.dim_classification, "dim_classification")])
+def test_jobs_write_the_table_that_they_return(spark, odd, tmp_path, job, table):
+    returned = rows_of_spark(job(spark, odd, out=str(tmp_path)))
+    assert returned and rows_of_spark(spark.read.parquet(str(tmp_path / table))) == returned
+
+
 def test_report_scans_only_the_columns_it_needs(spark, sf001):
     shown = io.StringIO()
     with contextlib.redirect_stdout(shown):
