@@ -46,12 +46,12 @@ def resolve_classification(staged: DataFrame, dim_cls: DataFrame, default_key: i
             .drop("__src", "__ck", "__cls_a", "__cls_b"))
 
 
-def resolve_geography(staged: DataFrame, dim_geo: DataFrame) -> DataFrame:
+def resolve_geography(staged: DataFrame, dim_geo: DataFrame, default_key: int = 1) -> DataFrame:
     """Add ``geography_key`` (place of recall) and ``origin_geography_key``.
 
     FDA: the state row, else the stateless US row; origin is the harmonized
     country, or the recall place when that is the United States.  FSIS: the
-    stateless US row.  EU: the notifying country, else key 1; origin when it
+    stateless US row.  EU: the notifying country, else ``default_key``; origin when it
     is a single country.  UK: the United Kingdom.  The dimension holds states
     and countries only, so it is broadcast.
     """
@@ -79,7 +79,7 @@ def resolve_geography(staged: DataFrame, dim_geo: DataFrame) -> DataFrame:
           .join(F.broadcast(us), how="cross"))
     place = (F.when(src == "FDA", F.coalesce(F.col("__state_key"), F.col("__us_key")))
              .when(src == "FSIS", F.col("__us_key"))
-             .when(src == "RASFF", F.coalesce(F.col("__pc_key"), F.lit(1).cast("long")))
+             .when(src == "RASFF", F.coalesce(F.col("__pc_key"), F.lit(default_key).cast("long")))
              .otherwise(F.col("__pc_key")))
     origin = (F.when((src == "FDA") & (F.col("__fda_c") == "United States"), place)
               .when(src.isin("FDA", "RASFF"), F.col("__oc_key")))
@@ -128,16 +128,17 @@ def number_recalls(staged: DataFrame) -> DataFrame:
 
 
 def fact_recalls(classified: DataFrame, dim_geo: DataFrame, dim_cls: DataFrame, dim_prod: DataFrame,
-                 dim_comp: DataFrame) -> DataFrame:
+                 dim_comp: DataFrame, defaults: tuple[int, int, int, int] = (1, 1, 1, 1)) -> DataFrame:
     """One recall fact row per staged record with five dimension keys and the hazard taxonomy.
 
     ``classified`` is the staged table with ``recall_key`` and the hazard levels already added
-    (see :func:`number_recalls` and :func:`safeplate.functions.classify.classify_reasons`).
+    (see :func:`number_recalls` and :func:`safeplate.functions.classify.classify_reasons`).  Records without a
+    member take the key in ``defaults``, which follow the order of the dimensions.
     """
-    df = resolve_geography(classified, dim_geo)
-    df = resolve_classification(df, dim_cls)
-    df = resolve_company(df, dim_comp)
-    df = resolve_product(df, dim_prod)
+    df = resolve_geography(classified, dim_geo, defaults[0])
+    df = resolve_classification(df, dim_cls, defaults[1])
+    df = resolve_company(df, dim_comp, defaults[3])
+    df = resolve_product(df, dim_prod, defaults[2])
     return df.select(*FACT_RECALL_COLUMNS)
 
 

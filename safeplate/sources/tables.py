@@ -82,6 +82,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern with wildcards, sorted."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(x.getPath()) for x in fs.globStatus(jpath) or [])
+
+
 def landed_files(spark: SparkSession, root: str) -> str:
     """Names, sizes and modification times of the files of all feeds under ``root``."""
     jvm, listed = spark.sparkContext._jvm, []
