@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from safeplate.functions.classify import DEFAULT_RULES, HazardRules, classify_reasons
 from safeplate.operators import dimensions, facts, feeds, staging
 from safeplate.sources.scratch import work_dir
-from safeplate.sources.tables import FEED_SCHEMAS, landed_files, literal_table, path_exists, read_feed, write_table
+from safeplate.sources.tables import (FEED_SCHEMAS, landed_files, literal_table, matching_paths, path_exists, read_feed,
+                                      write_table)
 
 
 # Tables already materialized, per Spark application, feed folder and its files, rule set and table name.
@@ -232,9 +233,12 @@ class RecallStar:
     CORE_TABLES = ("dim_date", "dim_geography", "dim_classification", "dim_product", "dim_company",
                    "fact_recalls", "fact_health_impact")
 
-    def write(self, out_root: str, parallel_jobs: int = 4) -> dict[str, str]:
+    def write(self, out_root: str, parallel_jobs: int = 4, by_year: bool = False) -> dict[str, str]:
         """Write every table as Parquet under ``out_root``; an empty outbreak fact is skipped.
 
+        With ``by_year`` the files of the recall fact are laid out by source and a further column ``recall_year``, so
+        a report on some of them skips the other files.
+
         In the seven core tables the texts ``None`` and ``nan`` are written as
         null.  Tables are written by up to ``parallel_jobs`` concurrent Spark
         jobs, so small tables do not leave the cluster idle.
@@ -249,8 +253,12 @@ class RecallStar:
                 return None
             if name in self.CORE_TABLES:
                 df = null_sentinels(df)
-            path = f"{out_root.rstrip('/')}/{name}"
-            write_table(df, path)
+            path, layout = f"{out_root.rstrip('/')}/{name}", None
+            if by_year and name == "fact_recalls":
+                layout = ["source", "recall_year"]
+                # few files for each year, and several tasks for a large one
+                df = df.withColumn("recall_year", (F.col("date_key") / 10000).cast("int")).hint("rebalance", *layout)
+            write_table(df, path, partition_by=layout)
             return name, path
 
         tables = self.tables()
@@ -276,7 +284,11 @@ class WrittenStar:
         if name == "fact_health_impact" and not path_exists(self.spark, path):  # not written when empty
             none = literal_table(self.spark, [], FEED_SCHEMAS["cdc_outbreaks"])
             return feeds.load_cdc_outbreaks(none).withColumn("health_impact_key", F.lit(0).cast("long"))
-        return self.spark.read.parquet(path)
+        table = self.spark.read.parquet(path)
+        if name == "fact_recalls":  # columns that name folders are read last
+            first = facts.FACT_RECALL_COLUMNS
+            return table.select(*first, *[c for c in table.columns if c not in first])
+        return table
 
     @property
     def outbreaks(self) -> DataFrame:
@@ -324,8 +336,15 @@ class WrittenStar:
         return {name: getattr(self, name) for name in self.TABLES}
 
 
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """The folders of all published versions of the warehouse under ``root``, oldest first."""
+    marks = matching_paths(spark, f"{root.rstrip('/')}/version-*/published/_SUCCESS")
+    return [path.removesuffix("/published/_SUCCESS") for path in marks]
+
+
 def open_star(spark: SparkSession, root: str) -> RecallStar | WrittenStar:
-    """The warehouse written to ``root`` if that folder holds one, else the one that its feeds make up."""
+    """The warehouse written or last published to ``root`` if that folder holds one, else the one its feeds make up."""
     if path_exists(spark, f"{root.rstrip('/')}/fact_recalls/_SUCCESS"):
         return WrittenStar(spark, root)
-    return RecallStar(spark, root)
+    versions = published_versions(spark, root)
+    return WrittenStar(spark, versions[-1]) if versions else RecallStar(spark, root)
