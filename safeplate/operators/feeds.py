@@ -6,7 +6,7 @@ none of them collects data to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safeplate.functions import vocab
@@ -193,6 +193,17 @@ def age_in_years(age_col, unit_col):
     return F.when(valid, F.when(years >= 0, F.floor(years)).otherwise(F.ceil(years))).try_cast("int")
 
 
+def report_date(created: Column) -> Column:
+    """Day of an adverse-event report: a real date written as ``yyyyMMdd``, else null."""
+    return F.when(created.rlike(r"^\d{8}$"), parse_recall_date(created))
+
+
+def severe_outcome(outcomes: Column) -> Column:
+    """Whether a report's outcomes name a hospital stay, a danger to life or a death."""
+    severe = F.lit(["Hospitalization", "Life Threatening", "Death"])
+    return F.coalesce(F.arrays_overlap(outcomes, severe), F.lit(False))
+
+
 ADVERSE_COLUMNS = ["report_number", "date_key", "year", "month", "industry_code", "industry_category",
                    "product_type", "product_name", "consumer_age", "consumer_gender",
                    *[name for name, _ in vocab.OUTCOME_FLAGS], "reaction_count", "outcome_count"]
@@ -202,11 +213,7 @@ def adverse_events(reports: DataFrame) -> DataFrame:
     """One adverse-event fact row per food report row."""
     first = F.get(F.col("products"), 0)
     d = F.col("date_created")
-    compact = r"^(\d{4})(\d{2})(\d{2})$"
-    report_date = F.when(d.rlike(compact), F.to_date(F.try_make_timestamp_ntz(
-        F.regexp_extract(d, compact, 1).try_cast("int"), F.regexp_extract(d, compact, 2).try_cast("int"),
-        F.regexp_extract(d, compact, 3).try_cast("int"), F.lit(0), F.lit(0), F.lit(0))))
-    dk = date_key(report_date)
+    dk = date_key(report_date(d))
     flags = [F.coalesce(F.array_contains("outcomes", text), F.lit(False)).alias(name)
              for name, text in vocab.OUTCOME_FLAGS]
     return caers_food_reports(reports).select(
@@ -238,8 +245,40 @@ FSIS_API_FIELDS = {
 }
 
 
+def fsis_api_recalls(records: DataFrame) -> DataFrame:
+    """English records of the JSON layout that are recalls, not public health alerts."""
+    return (records.where(F.col("langcode").eqNullSafe("English"))
+            .where(~F.col("field_recall_type").eqNullSafe("Public Health Alert")))
+
+
 def conform_fsis_api(records: DataFrame) -> DataFrame:
     """The JSON form of the FSIS recall feed: English records only, public health alerts dropped, fields renamed."""
-    kept = (records.where(F.col("langcode").eqNullSafe("English"))
-            .where(~F.col("field_recall_type").eqNullSafe("Public Health Alert")))
-    return kept.select(*[F.col(src).alias(dst) for src, dst in FSIS_API_FIELDS.items()])
+    return fsis_api_recalls(records).select(*[F.col(src).alias(dst) for src, dst in FSIS_API_FIELDS.items()])
+
+
+def merge_fsis_feeds(worksheet: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per meat or poultry recall number of the worksheet or the JSON layout.
+
+    Each value comes from the worksheet if it has one, else from the JSON layout, the only one with companies and
+    states. Null, blank text and ``nan`` are no value. If rows of one layout disagree, the lowest value counts: the
+    earliest date, the most severe class, the first text. Each number is reduced before rows move, so one that is
+    listed very often costs no more than others.
+    """
+    def side(rows: DataFrame, name: str, number: str, day: str, level: str, texts: dict[str, str]) -> DataFrame:
+        known = {c: F.when(~strip_ws(c).isin("", "nan"), F.col(c)) for c in [day, level, *texts.values()]}
+        level_name = fsis_class_level(strip_ws(known[level]))
+        values = [parse_recall_date(known[day]).alias("recall_date"),
+                  F.when(level_name.isin("Class I", "Class II", "Class III"), level_name).alias("usa_class_level"),
+                  *[known[c].alias(alias) for alias, c in texts.items()]]
+        return rows.select(F.col(number).alias("recall_number"), F.struct(*values).alias(name))
+
+    listed = side(worksheet, "sheet", "recall_number", "open_date", "class", {"product": "product", "reason": "problem_type"})
+    kept = fsis_api_recalls(records)
+    fed = side(kept, "feed", "field_recall_number", "field_recall_date", "field_recall_classification",
+               {"product": "field_product_items", "reason": "field_recall_reason", "company": "field_establishment",
+                "states": "field_states"})
+    shared = ["recall_date", "usa_class_level", "product", "reason"]
+    return (listed.unionByName(fed, allowMissingColumns=True).groupBy("recall_number").agg(
+        (F.count("sheet") > 0).alias("in_worksheet"), (F.count("feed") > 0).alias("in_feed"),
+        *[F.coalesce(F.min(f"sheet.{c}"), F.min(f"feed.{c}")).alias(c) for c in shared],
+        *[F.min(f"feed.{c}").alias(c) for c in ["company", "states"]]))

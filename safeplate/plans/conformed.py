@@ -33,6 +33,12 @@ def conform_fsis_api(spark: SparkSession, root: str) -> DataFrame:
     return feeds.conform_fsis_api(read_feed(spark, root, "fsis_api_records"))
 
 
+def merge_fsis_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the US meat and poultry recalls of both feed layouts, one row each, as ``fsis_recalls_merged``."""
+    merged = feeds.merge_fsis_feeds(read_feed(spark, root, "fsis_recalls"), read_feed(spark, root, "fsis_api_records"))
+    return _written(spark, merged, "fsis_recalls_merged", out)
+
+
 def load_rasff_notifications(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the notifications of both EU layouts as ``rasff_notifications``."""
     return _written(spark, RecallStar(spark, root).rasff, "rasff_notifications", out)

@@ -86,6 +86,17 @@ def test_stream_restart_emits_each_number_once(spark, odd):
     assert out.exceptAll(expected).count() == 0
 
 
+def test_emitted_numbers_are_looked_up_in_their_buckets_only(spark, odd, tmp_path):
+    read_feed(spark, odd, "fda_enforcement").write.parquet(f"{tmp_path}/landing")
+    sink = f"{tmp_path}/sink"
+    alerts.class1_alert_stream(spark, f"{tmp_path}/landing", read_feed(spark, odd, "alert_ledger"), sink, f"{tmp_path}/cp").awaitTermination()
+    found = alerts.emitted_numbers(spark, sink, [3, 5])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [bucket" in plan
+    every = alerts.read_alert_sink(spark, sink).where(F.pmod(F.hash("recall_number"), F.lit(alerts.SINK_BUCKETS)).isin(3, 5))
+    assert sorted(r[0] for r in found.collect()) == sorted(r[0] for r in every.select("recall_number").collect()) != []
+
+
 def test_incremental_load_equals_full_load(spark, odd):
     fda = read_feed(spark, odd, "fda_enforcement")
     table = FdaIncrementalTable(spark, tempfile.mkdtemp(prefix="incr-"))
