@@ -7,7 +7,9 @@ don't widen the spread that should expose them. Documents too far from the centr
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safeplate.llm.tables import read_corpus, stored
@@ -70,21 +72,35 @@ def fails_limits(min_words: int = 50, max_repeated: int = 50) -> Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
 
 
+#: Words that a phrase of ten words covers when it stands in a text twice.
+ONE_PHRASE = 20
+
+
 def _measures() -> list[Column]:
-    share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
-    return [F.log(F.greatest(share("word_chars", "n_words"), F.lit(0.1))), F.sqrt(share("n_symbols", "word_chars")),
-            share("n_dup_lines", "n_lines"), share("n_repeat_words", "n_words")]
+    """Log of the mean word length, root of the share of symbols, shares of repeated lines and repeated words.
+
+    One repeated line and one repeated phrase don't count: they are a large share of a short text, but say nothing.
+    """
+    share = lambda part, whole: part / F.greatest(F.col(whole), F.lit(1))
+    beyond = lambda part, n: F.greatest(F.col(part) - n, F.lit(0))
+    return [F.log(F.greatest(share(F.col("word_chars"), "n_words"), F.lit(0.1))),
+            F.sqrt(share(F.col("n_symbols"), "word_chars")),
+            share(beyond("n_dup_lines", 1), "n_lines"), share(beyond("n_repeat_words", ONE_PHRASE), "n_words")]
 
 
-#: The least standard deviation of each measure: log of the mean word length, root of the share of symbols, share
-#: of repeated lines, share of words in repeated runs. Smaller deviations don't make a text bad.
-LEAST_SPREAD = [0.05, 0.05, 0.15, 0.12]
-#: Share of a group that the estimates rest on, and the factor that makes their spread right for normal data.
-CORE, CORE_FACTOR = 0.75, 1.49
 #: Squared distance that 1 in 10,000 normal vectors of four measures exceeds.
 CUTOFF = 23.5
+#: So far may each measure lie from the centre of its group, however alike the others are: words a quarter longer,
+#: symbols for one in twenty characters, a quarter of the lines or of the words repeated.
+TOLERATED = [math.log(1.25), math.sqrt(0.05), 0.25, 0.25]
+LEAST_SPREAD = [x / math.sqrt(CUTOFF) for x in TOLERATED]
+#: Share of a group that the estimates rest on, and the factor that makes their spread right for normal data.
+CORE, CORE_FACTOR = 0.75, 1.49
 N = len(LEAST_SPREAD)
 X = [f"__x{i}" for i in range(N)]
+PAIRS = [(i, j) for i in range(N) for j in range(i + 1)]
+CENTRE = [f"__m{i}" for i in range(N)]
+SPREAD = [f"__c{i}{j}" for i, j in PAIRS]
 
 
 def _squared_distance() -> Column:
@@ -99,54 +115,79 @@ def _squared_distance() -> Column:
 
 
 def _factored(groups: DataFrame) -> DataFrame:
-    """Replace covariances ``__c`` by the Cholesky factor of the spread, column by column."""
+    """Add the Cholesky factor ``__l`` of the spread to covariances ``__c``, column by column."""
     for j in range(N):
         inner = lambda i, j=j: sum((F.col(f"__l{i}{k}") * F.col(f"__l{j}{k}") for k in range(j)), F.lit(0.0))
         groups = groups.withColumn(f"__l{j}{j}", F.sqrt(F.greatest(
             F.col(f"__c{j}{j}") * CORE_FACTOR - inner(j), F.lit(0.0)) + LEAST_SPREAD[j] ** 2))
         groups = groups.withColumns({f"__l{i}{j}": (F.col(f"__c{i}{j}") * CORE_FACTOR - inner(i)) / F.col(f"__l{j}{j}")
                                      for i in range(j + 1, N)})
-    return groups.drop(*[f"__c{i}{j}" for i in range(N) for j in range(i + 1)])
+    return groups
 
 
-def _pools(measured: DataFrame, min_rows: int) -> DataFrame:
-    """The group of each language and source: itself, or one shared with others if it has too few documents."""
-    by_lang = Window.partitionBy("lang")
-    few = F.col("count") < min_rows
-    return (measured.groupBy("lang", "source").count()
-            .withColumn("__few", F.sum(F.when(few, F.col("count")).otherwise(0)).over(by_lang))
-            .select(F.col("lang").alias("__lang"), F.col("source").alias("__source"),
-                    F.when(~few, F.to_json(F.struct("lang", "source")))
-                    .when(F.col("__few") >= min_rows, F.to_json(F.struct("lang"))).otherwise("").alias("__pool")))
+def _moments() -> list[Column]:
+    return [*[F.avg(x).alias(m) for x, m in zip(X, CENTRE, strict=True)],
+            *[F.covar_pop(X[i], X[j]).alias(c) for (i, j), c in zip(PAIRS, SPREAD, strict=True)]]
 
 
-def _in_cell() -> Column:
-    return F.col("lang").eqNullSafe(F.col("__lang")) & F.col("source").eqNullSafe(F.col("__source"))
+def _starts(rows: DataFrame) -> DataFrame:
+    """Three first guesses of each group: its means and covariances, its medians, and these with its quartile ranges."""
+    first = stored(rows.groupBy("__pool").agg(
+        F.count("*").alias("__n"), *_moments(),
+        *[F.percentile_approx(x, [0.25, 0.5, 0.75], 10_000).alias(f"__q{i}") for i, x in enumerate(X)]), "starts")
+    medians = [F.col(f"__q{i}")[1].alias(m) for i, m in enumerate(CENTRE)]
+    # the quartiles of normal data lie 1.349 standard deviations apart
+    ranges = [((F.col(f"__q{i}")[2] - F.col(f"__q{i}")[0]) / 1.349) ** 2 if i == j else F.lit(0.0) for i, j in PAIRS]
+    guesses = [[*CENTRE, *SPREAD], [*medians, *[F.lit(0.0).alias(c) for c in SPREAD]],
+               [*medians, *[r.alias(c) for r, c in zip(ranges, SPREAD, strict=True)]]]
+    tables = [first.select("__pool", "__n", F.lit(k).alias("__start"), *guess) for k, guess in enumerate(guesses)]
+    return tables[0].union(tables[1]).union(tables[2])
 
 
-def estimate_centres(measured: DataFrame, min_rows: int = 200, steps: int = 3) -> DataFrame:
-    """Robust centre and spread of the measures for each language and source.
+def _least_determinants(rows: DataFrame, steps: int) -> DataFrame:
+    """For each ``__pool`` of ``rows`` its size ``__n`` and ``__e``, centre and covariances of its tightest core.
 
-    Starts from medians and takes concentration steps: the three quarters of a group nearest to its centre give
-    the next centre and covariance, whose determinant can only fall. Languages and sources with fewer than
-    ``min_rows`` documents are estimated together, first within the language. Only sums for each group are moved.
+    From each start, concentration steps follow: the three quarters of a group nearest to its centre give the next
+    centre and covariances, whose determinant can only fall. The start that ends with the least determinant counts.
     """
-    pools = stored(_pools(measured, min_rows), "pools")
-    rows = stored(measured.select("lang", "source", *[x.alias(n) for x, n in zip(_measures(), X, strict=True)])
-                  .join(pools, _in_cell()).select("__pool", *X), "measures")
-    centres = rows.groupBy("__pool").agg(
-        *[F.percentile_approx(x, 0.5, 10_000).alias(f"__m{i}") for i, x in enumerate(X)],
-        *[F.lit(0.0).alias(f"__c{i}{j}") for i in range(N) for j in range(i + 1)])
+    group = ["__pool", "__start", "__n"]
+    centres = _starts(rows)
     for _ in range(steps):
-        centres = stored(_factored(centres).withColumnRenamed("__pool", "__group"), "centres")
-        near = rows.join(centres, F.col("__pool") == F.col("__group")).select("__pool", *X, _squared_distance().alias("__d"))
-        reach = stored(near.groupBy(F.col("__pool").alias("__group"))
-                       .agg(F.percentile_approx("__d", CORE, 10_000).alias("__reach")), "reach")
-        core = near.join(reach, F.col("__pool") == F.col("__group")).where("__d <= __reach")
-        centres = core.groupBy("__pool").agg(
-            *[F.avg(x).alias(f"__m{i}") for i, x in enumerate(X)],
-            *[F.covar_pop(X[i], X[j]).alias(f"__c{i}{j}") for i in range(N) for j in range(i + 1)])
-    return stored(pools.join(_factored(centres), "__pool").drop("__pool"), "centres")
+        centres = stored(_factored(centres), "centres")
+        near = rows.join(centres, "__pool").select(*group, *X, _squared_distance().alias("__d"))
+        reach = stored(near.groupBy(*group).agg(F.percentile_approx("__d", CORE, 10_000).alias("__reach")), "reach")
+        centres = near.join(reach, group).where("__d <= __reach").groupBy(*group).agg(*_moments())
+    size = sum((F.log(f"__l{i}{i}") for i in range(1, N)), F.log("__l00"))
+    best = F.min_by(F.array(*CENTRE, *SPREAD), F.struct(size, "__start"))
+    return stored(_factored(centres).groupBy("__pool", "__n").agg(best.alias("__e")), "cores")
+
+
+def estimate_centres(measured: DataFrame, prior: int = 200, steps: int = 3) -> DataFrame:
+    """Robust centre and spread of the measures for each language and source.
+
+    A group's own estimate is drawn towards that of its language, and this towards that of all documents, as if
+    ``prior`` documents spoke for the wider group: small groups follow it, large ones hardly. Only sums are moved.
+    """
+    name = lambda *columns: F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    pools = [name("lang", "source"), name("lang"), F.lit("")]
+    values = [x.alias(n) for x, n in zip(_measures(), X, strict=True)]
+    rows = stored(measured.select(F.explode(F.array(*pools)).alias("__pool"), *values), "measures")
+    cores = _least_determinants(rows, steps)
+    cells = measured.select("lang", "source").distinct().withColumns({f"__p{k}": pool for k, pool in enumerate(pools)})
+    for k in range(len(pools)):
+        cells = cells.join(cores.select(F.col("__pool").alias(f"__p{k}"), F.col("__n").alias(f"__n{k}"), F.col("__e").alias(f"__e{k}")), f"__p{k}")
+
+    def drawn(k: int, wider: Column) -> Column:
+        own = F.col(f"__n{k}") / (F.col(f"__n{k}") + prior)
+        return F.zip_with(f"__e{k}", wider, lambda mine, theirs: own * mine + (1 - own) * theirs)
+
+    cells = cells.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), drawn(0, drawn(1, F.col("__e2"))).alias("__e"))
+    cells = cells.select("__lang", "__source", *[F.col("__e")[i].alias(c) for i, c in enumerate([*CENTRE, *SPREAD])])
+    return stored(_factored(cells).drop(*SPREAD), "centres")
+
+
+def _in_cell() -> Column:
+    return F.col("lang").eqNullSafe(F.col("__lang")) & F.col("source").eqNullSafe(F.col("__source"))
 
 
 def judge_quality(docs: DataFrame, keep_text: bool = True) -> DataFrame:
