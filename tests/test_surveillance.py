@@ -180,3 +180,12 @@ def test_both_fsis_layouts_complete_each_other(spark):
         ("A", True, True, dt.date(2020, 1, 1), "Class I", "bacon", "Milk", "Firm", "TX"),
         ("B", True, True, dt.date(2021, 1, 1), "Class III", "pie", "Listeria", None, None),
         ("D", False, True, None, None, None, None, None, "OH, TX")]
+
+
+def test_staged_records_are_the_same_once_the_warehouse_is_built(spark, sf001):
+    before = RecallStar(spark, sf001).staged_lookup.columns
+    star = RecallStar(spark, sf001)
+    star.keep("keyed")
+    assert RecallStar(spark, sf001).staged_lookup.columns == before
+    assert not {"recall_key", "recall_group"} & set(before)
+    assert surveillance.usa_vs_eu_hazards(spark, sf001).where("usa_recalls > 0").count() > 0
