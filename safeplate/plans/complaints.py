@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safeplate.operators import feeds
 from safeplate.plans.star import RecallStar
-from safeplate.sources.tables import read_feed
+from safeplate.sources.scratch import work_dir
+from safeplate.sources.tables import read_feed, write_table
 
 
 def distinct_words(text: Column) -> Column:
@@ -19,42 +20,77 @@ def distinct_words(text: Column) -> Column:
 def match_complaints(recalls: DataFrame, reports: DataFrame, within_days: int = 90) -> DataFrame:
     """Recalls (``recall_number``, ``recall_date``, ``product``) whose product was complained about shortly before.
 
-    ``reports`` has one row per report: ``report_date``, ``serious`` and ``brands``, a list of product names. A report
-    is about a recall if all words of one of its names, at least two, stand in the recall's product text.
+    ``recalls`` has one row per ``recall_number`` and ``reports`` one per report: ``report_date``, ``serious`` and
+    ``brands``, a list of product names. A report is about a recall if all words of one of its names, at least two,
+    stand in the recall's product text.
 
-    Reports that name the same products on the same day are counted first. A name is then looked up by its word that
-    is rarest in the product texts, so common words bring no candidates together, and recalls meet only reports of
-    their own and the preceding period.
+    Recalls are told apart only by the names that their products match, and reports only by their names and day. So
+    reports are added up by day once for each such list of names, and a window over the days gives the sums before
+    each recall. No recall meets single reports.
     """
     worded = F.filter(F.transform("brands", distinct_words), lambda words: F.size(words) > 1)
-    named = F.array_sort(F.array_distinct(worded))
-    daily = (reports.select(named.alias("names"), "report_date", F.col("serious").cast("int").alias("serious"))
-             .where(F.size("names") > 0).groupBy("names", "report_date")
-             .agg(F.count("*").alias("reports"), F.sum("serious").alias("serious")))
-
-    products = recalls.select("recall_number", "recall_date", distinct_words(F.col("product")).alias("words"))
-    spelled = products.select("recall_number", "recall_date", "words", F.explode("words").alias("word"))
-    names = daily.select(F.explode("names").alias("name")).distinct()
-    frequency = spelled.groupBy("word").agg(F.count("*").alias("n"))
-    # a name with a word that no product text has can't match
-    rarest = (names.select("name", F.explode("name").alias("word")).join(frequency, "word").groupBy("name")
-              .agg(F.min(F.struct("n", "word"))["word"].alias("word"), F.count("*").alias("found"))
-              .where(F.col("found") == F.size("name")))
-    matches = (spelled.join(rarest, "word").where(F.size(F.array_except("name", "words")) == 0)
-               .select("recall_number", "recall_date", "name"))
+    named = F.array_sort(F.array_distinct(F.transform(worded, lambda words: F.array_join(words, " "))))
+    daily = _kept(reports.select(named.alias("names"), "report_date", F.col("serious").cast("int").alias("serious"))
+                  .where(F.size("names") > 0).groupBy("names", "report_date")
+                  .agg(F.count("*").alias("reports"), F.sum("serious").alias("serious")), "complaints")
+    names = _kept(daily.select(F.explode("names").alias("name")).distinct(), "complaint-names")
+    name_words = names.select("name", F.explode(F.split("name", " ")).alias("word"))
+    vocabulary = _kept(name_words.select("word").distinct(), "complaint-words")
+
+    # words that no name has, such as lot codes, tell no products apart
+    products = (recalls.select("recall_number", "recall_date", F.explode(distinct_words(F.col("product"))).alias("word"))
+                .join(vocabulary, "word").groupBy("recall_number", "recall_date")
+                .agg(F.array_sort(F.collect_set("word")).alias("words")).where(F.size("words") > 1))
+    products = _kept(products, "recalled-products")
+    matched = products.join(_matched_names(products.select("words").distinct(), name_words), "words")
+    about = _kept(matched.select("recall_number", "recall_date", "about"), "recalls-by-name")
 
     day = F.unix_date("recall_date")
     periods = F.sequence(F.floor((day - within_days) / within_days), F.floor((day - 1) / within_days))
-    listed = daily.select("names", F.explode("names").alias("name")).distinct()
-    about = (matches.join(listed, "name").select("recall_number", "recall_date", "names").distinct()
-             .withColumn("period", F.explode(periods)))
-    dated = daily.withColumn("period", F.floor(F.unix_date("report_date") / within_days))
-    ahead = F.datediff("recall_date", "report_date")
-    return (about.join(dated, ["names", "period"]).where(ahead.between(1, within_days))
-            .groupBy("recall_number", "recall_date")
-            .agg(F.sum("reports").alias("reports"), F.sum("serious").alias("serious_reports"),
-                 F.min("report_date").alias("first_report_date"))
-            .withColumn("lead_days", F.datediff("recall_date", "first_report_date")))
+    asked = about.select("about", "recall_date").distinct()
+    wanted = (asked.select("about", F.explode(periods).alias("period")).distinct()
+              .select("about", "period", F.explode("about").alias("name")))
+    dated = daily.select("*", F.floor(F.unix_date("report_date") / within_days).alias("period"),
+                         F.explode("names").alias("name"))
+    # a report with several of the names counts by the first of them
+    once = F.array_min(F.array_intersect("about", "names")) == F.col("name")
+    counted = (wanted.join(dated, ["name", "period"]).where(once).groupBy("about", "report_date")
+               .agg(F.sum("reports").alias("reports"), F.sum("serious").alias("serious")))
+
+    before = Window.partitionBy("about").orderBy("day").rangeBetween(-within_days, -1)
+    days = (counted.withColumn("day", F.unix_date("report_date"))
+            .unionByName(asked.withColumn("day", day), allowMissingColumns=True))
+    sums = (days.select("about", "recall_date", F.sum("reports").over(before).alias("reports"),
+                        F.sum("serious").over(before).alias("serious_reports"),
+                        F.min("report_date").over(before).alias("first_report_date"))
+            .where(F.col("recall_date").isNotNull() & (F.col("reports") > 0)))
+    # lists that repeat are small in files but not in memory, so this table isn't sent around
+    return (about.hint("merge").join(sums, ["about", "recall_date"])
+            .select("recall_number", "recall_date", "reports", "serious_reports", "first_report_date",
+                    F.datediff("recall_date", "first_report_date").alias("lead_days")))
+
+
+def _matched_names(products: DataFrame, name_words: DataFrame) -> DataFrame:
+    """``products`` (``words``) with ``about``: all names whose words are among theirs; those without any drop out.
+
+    A name is looked up by its word that is rarest in the products, so common words bring no candidates together.
+    """
+    spelled = products.select("words", F.explode("words").alias("word"))
+    frequency = spelled.groupBy("word").agg(F.count("*").alias("n"))
+    # a name with a word that no product has can't match
+    rarest = (name_words.join(frequency, "word", "left").groupBy("name")
+              .agg(F.min(F.struct("n", "word"))["word"].alias("word"), F.count("n").alias("found"),
+                   F.array_sort(F.collect_list("word")).alias("spelling"))
+              .where(F.col("found") == F.size("spelling")))
+    return (spelled.join(rarest, "word").where(F.size(F.array_except("spelling", "words")) == 0)
+            .groupBy("words").agg(F.array_sort(F.collect_set("name")).alias("about")))
+
+
+def _kept(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written once to the shared folder, as several steps read it; small ones then go to every executor."""
+    path = work_dir(table.sparkSession, name)
+    write_table(table, path)
+    return table.sparkSession.read.parquet(path)
 
 
 def complaints_before_recall(spark: SparkSession, root: str, within_days: int = 90) -> DataFrame:

@@ -182,6 +182,16 @@ def test_both_fsis_layouts_complete_each_other(spark):
         ("D", False, True, None, None, None, None, None, "OH, TX")]
 
 
+def test_many_recalls_and_complaints_of_one_product_stay_apart(spark):
+    n = 30000  # each recall paired with each report would make 900 million rows
+    recalls = spark.range(n).selectExpr("string(id) AS recall_number", "date'2020-03-01' AS recall_date",
+                                        "concat('Oat bar, lot ', id) AS product")
+    reports = spark.range(n).selectExpr("date'2020-02-01' AS report_date", "id % 2 = 0 AS serious",
+                                        "array('OAT BAR', concat('other ', id)) AS brands")
+    found = complaints.match_complaints(recalls, reports)
+    assert found.groupBy("reports", "serious_reports", "lead_days").count().collect() == [(n, n // 2, 29, n)]
+
+
 def test_staged_records_are_the_same_once_the_warehouse_is_built(spark, sf001):
     before = RecallStar(spark, sf001).staged_lookup.columns
     star = RecallStar(spark, sf001)
