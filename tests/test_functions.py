@@ -100,3 +100,16 @@ def test_product_rules(spark):
     assert one_col(spark, ["DAIRY", "Beef", "goat meat", "", None], category_product_type) == [
         "Dairy", "Other", "Fresh Protein", "Unknown", "Unknown"]
     assert one_col(spark, ["Soup", "soup", None], industry_product_type) == ["Ready-to-Eat", "Other", "Other"]
+
+
+def test_hazard_filters_do_not_repeat_the_keyword_search(spark):
+    texts = spark.range(4).selectExpr("array('Undeclared milk', 'listeria', '', null)[int(id)] AS reason")
+    before = spark.conf.get("spark.sql.constraintPropagation.enabled")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "true")
+    try:
+        found = classify_reasons(texts.selectExpr("upper(reason) AS reason"), "reason").where("recall_category <> 'Other'")
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert found.count() == 2
+    finally:
+        spark.conf.set("spark.sql.constraintPropagation.enabled", before)
+    assert not [line for line in plan.splitlines() if "Filter" in line and "undeclared" in line]
