@@ -1,6 +1,7 @@
 """Alerting laws: a rerun emits nothing, the ledger update is idempotent, a stream restart repeats nothing."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -109,3 +110,19 @@ def test_incremental_load_equals_full_load(spark, odd):
     got = table.cleaned()
     want = load_fda_enforcement(spark, odd).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_large_digest_lists_every_recall_in_order(spark, tmp_path):
+    n = 20000
+    recalls = spark.range(n).repartition(16).selectExpr(
+        "format_string('F-%06d', id) AS recall_number", "'x' AS product_description", "'a < b' AS reason_for_recall",
+        "string(null) AS recalling_firm", "'' AS distribution_pattern", "'' AS report_date", "0L AS page_id", "0 AS page_pos")
+    digest = alerts.alert_digest(recalls, spark.createDataFrame([(" b@x ",), ("a@x",), ("none",)], "address string"))
+    # single recalls are joined by many tasks, so the step that makes the message gets few pieces
+    plan = digest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(") >= 4
+    row = alerts.send_digest(spark, digest, f"{tmp_path}/outbox", "run 1/2").first()
+    assert (row.recall_count, row.recipients) == (n, ["a@x", "b@x"])
+    numbers = [f"F-{i:06d}" for i in range(n)]
+    assert re.findall(r"Recall number: (\S+)", row.text_body) == numbers
+    assert re.findall(r"<b>FDA (\S+)</b>", row.html_body) == numbers
