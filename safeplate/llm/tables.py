@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from safeplate.operators.keys import with_likely
 from safeplate.sources.scratch import work_dir
 
 
@@ -54,33 +55,14 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < round(share * (1 << 20)))
 
 
-def _with_likely(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
-    """``rows`` with ``__likely``: true for every row whose key is in ``wanted``, and for some others.
-
-    The keys are marked in a table of 2**24 bits, 64 to a row: 4 MB whatever the number of keys, so it can go to
-    every executor.
-    """
-
-    def place(column: str) -> tuple[Column, Column]:
-        hashed = F.xxhash64(column)
-        return F.shiftright(hashed, 6).bitwiseAND(F.lit((1 << 18) - 1)), hashed.bitwiseAND(F.lit(63)).cast("int")
-
-    row, bit = place(wanted_key)
-    marks = (wanted.groupBy(row.alias("__row"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("__marks")))
-    row, bit = place(key)
-    return (rows.join(F.broadcast(marks), row == F.col("__row"), "left")
-            .withColumn("__likely", F.coalesce(F.getbit("__marks", bit) == 1, F.lit(False))).drop("__row", "__marks"))
-
-
 def likely_in(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
     """The ``rows`` whose key is in ``wanted``, and some others: what a join with ``wanted`` needs to move."""
-    return _with_likely(rows, key, wanted, wanted_key).where("__likely").drop("__likely")
+    return with_likely(rows, [key], wanted.select(F.xxhash64(wanted_key).alias("__hash")), "__hash").where("__likely").drop("__likely")
 
 
 def without(rows: DataFrame, key: str, unwanted: DataFrame, unwanted_key: str) -> DataFrame:
     """The ``rows`` whose key is not in ``unwanted``, unchanged. Most of those that stay are not moved."""
-    marked = _with_likely(rows, key, unwanted, unwanted_key)
+    marked = with_likely(rows, [key], unwanted.select(F.xxhash64(unwanted_key).alias("__hash")), "__hash")
     unsure = marked.where("__likely").join(unwanted, F.col(key) == F.col(unwanted_key), "left_anti")
     return marked.where("not __likely").unionByName(unsure).drop("__likely")
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from safeplate.operators.feeds import fda_first_food
 from safeplate.operators.keys import first_rows, number_rows
 from safeplate.plans import analytics, conformed, reports
 from safeplate.plans.star import RecallStar
+from safeplate.sources.tables import FEED_SCHEMAS
 
 
 def test_number_rows_dense_and_independent_of_partitioning(spark):
@@ -98,3 +100,20 @@ def test_dim_geography_properties(spark, odd):
             assert r["is_efta"] == (r["country"] in vocab.EFTA_COUNTRIES)
     fact = star.fact_recalls
     assert fact.where("geography_key IS NULL AND source <> 'UK_FSA'").count() == 0
+
+
+def test_records_listed_once_stay_where_they_are(spark):
+    rows = [(f"n{i}", i, 0) for i in range(300)] + [(f"n{i}", 1000 + i, 0) for i in range(0, 300, 50)] + [(None, 2, 1), (None, 1, 1)]
+    raw = spark.createDataFrame(rows, "recall_number string, page_id long, page_pos int").repartition(5)
+    for c in FEED_SCHEMAS["fda_enforcement"].fieldNames():
+        if c not in raw.columns:
+            raw = raw.withColumn(c, F.lit("Food" if c == "product_type" else None).cast("string"))
+    found = fda_first_food(raw.withColumn("before", F.spark_partition_id())).withColumn("after", F.spark_partition_id()).collect()
+    assert sorted((r.recall_number or "", r.page_id) for r in found) == sorted([("", 1), *[(f"n{i}", i) for i in range(300)]])
+    assert sum(r.before != r.after for r in found) < 10
+
+
+def test_columns_added_while_numbering_go_with_their_rows(spark):
+    rows = spark.range(1000).select((F.col("id") * 7 % 1000).alias("v"))
+    found = number_rows(rows, "key", ["v"], 5, finish=lambda df: df.withColumn("double", F.col("v") * 2)).collect()
+    assert sorted((r.key, r.v, r.double) for r in found) == [(i + 1, i, 2 * i) for i in range(1000)]
