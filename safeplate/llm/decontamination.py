@@ -21,6 +21,8 @@ from safeplate.llm.tables import numbered, read_corpus, stored, without
 
 
 BITS = 64
+#: Up to so many items, their keys go to every task: a few numbers for each block and heavy shingle.
+FEW_ITEMS = 50_000
 
 
 def simhash(hashes: str) -> Column:
@@ -58,7 +60,8 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def benchmark_items(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
     """Words and weighted shingles of every item with five words or more.
 
-    A shingle that many items share, such as a common way to put a question, weighs less.
+    A shingle that many items share, such as a common way to put a question, weighs less. ``item`` numbers the items,
+    as their ids may repeat.
     """
     hashed = (benchmark.select(F.col(item).alias("item_id"), word_hashes(text).alias("item_words"))
               .where(F.size("item_words") >= 5))
@@ -68,21 +71,22 @@ def benchmark_items(benchmark: DataFrame, item: str = "item_id", text: str = "te
                .select("shingle", F.log(1 + total / F.col("count")).alias("weight")))
     weighted = (listed.select("item_id", "item_words", F.explode("shingles").alias("shingle")).join(weights, "shingle")
                 .groupBy("item_id", "item_words").agg(F.collect_list(F.struct("shingle", "weight")).alias("weighted")))
-    return stored(weighted.withColumn("item_print", simhash("item_words")), "benchmark-items")
+    return stored(weighted.withColumn("item_print", simhash("item_words")).withColumn("item", F.monotonically_increasing_id()),
+                  "benchmark-items")
 
 
 def heaviest_shingles(items: DataFrame, min_similarity: float) -> DataFrame:
-    """The items' ``item_id``, ``length`` and ``weighted``, once for each ``shingle`` of the heaviest ones.
+    """The items' ``item`` and ``length``, once for each ``shingle`` of the heaviest ones.
 
     Together these weigh more than a matching window can lack.
     """
-    heavier = (Window.partitionBy("item_id", "item_words").orderBy(F.desc("one.weight"), "one.shingle")
+    heavier = (Window.partitionBy("item").orderBy(F.desc("one.weight"), "one.shingle")
                .rowsBetween(Window.unboundedPreceding, -1))
     total = F.aggregate("weighted", F.lit(0.0), lambda total, s: total + s["weight"])
     return (items.withColumn("one", F.explode("weighted"))
             .withColumn("before", F.coalesce(F.sum("one.weight").over(heavier), F.lit(0.0)))
             .where(F.col("before") <= (1 - min_similarity + 1e-6) * total)
-            .select("item_id", F.size("item_words").alias("length"), "weighted", F.col("one.shingle").alias("shingle")))
+            .select("item", F.size("item_words").alias("length"), F.col("one.shingle").alias("shingle")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8, radius: int = 7) -> DataFrame:
@@ -111,16 +115,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
                        F.slice("__words", start + 1, end - start).alias("words"))
                .select("doc_id", "start", "length", simhash("words").alias("print"), shingle_hashes("words").alias("shingles")))
     windows = stored(windows, "prints")
-    by_block = items.select("item_id", F.size("item_words").alias("length"), "weighted", "item_print",
+    by_block = items.select("item", F.size("item_words").alias("length"), "item_print",
                             F.explode(fingerprint_blocks("item_print", radius)).alias("block"))
-    close = (windows.withColumn("block", F.explode(fingerprint_blocks("print", radius))).join(by_block, ["length", "block"])
+    # the files of the windows are far smaller than their rows, so Spark would send all windows to every task
+    few = items.count() <= FEW_ITEMS
+    looked_up = lambda keys: F.broadcast(keys) if few else keys.hint("merge")
+    close = (windows.withColumn("block", F.explode(fingerprint_blocks("print", radius)))
+             .join(looked_up(by_block), ["length", "block"])
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius))
     rest = (windows.withColumn("shingle", F.explode(F.array_distinct("shingles")))
-            .join(heaviest_shingles(items, min_similarity), ["length", "shingle"]))
-    pair = ["doc_id", "item_id", "start", "shingles", "weighted"]
+            .join(looked_up(heaviest_shingles(items, min_similarity)), ["length", "shingle"]))
+    pair = ["doc_id", "item", "start", "shingles"]
     shared = F.filter("weighted", lambda s: F.array_contains("shingles", s["shingle"]))
     weight = lambda found: F.aggregate(found, F.lit(0.0), lambda total, s: total + s["weight"])
-    long_items = (close.select(*pair).unionByName(rest.select(*pair))
+    # an item's weights are looked up by its number: copies of them for each block and shingle would fill the memory
+    long_items = (close.select(*pair).unionByName(rest.select(*pair)).join(items.select("item", "item_id", "weighted"), "item")
                   .withColumn("similarity", F.round(weight(shared) / weight(F.col("weighted")), 6))
                   .where(F.col("similarity") >= min_similarity)
                   .groupBy("doc_id", "item_id")

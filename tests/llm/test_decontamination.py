@@ -53,3 +53,17 @@ def test_matches_are_those_of_all_windows(spark, least):
     for row in found:
         if row.similarity == 1:
             assert texts[row.doc_id].split()[row.start] == items[row.item_id].split()[0]
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_windows_are_not_sent_to_every_task(spark, monkeypatch, capsys, few):
+    monkeypatch.setattr(decontamination, "FEW_ITEMS", few)
+    item = " ".join(f"w{i}" for i in range(40))
+    docs = spark.range(300).selectExpr("id AS doc_id", f"concat('x ', '{item}', ' y') AS text")
+    # two items share an id
+    benchmark = spark.createDataFrame([(1, item), (1, item + " more"), (2, "a b c d e f g")], "item_id long, text string")
+    found = decontamination.find_contamination(docs, benchmark)
+    assert {(r.item_id, r.similarity, r["count"]) for r in found.groupBy("item_id", "similarity").count().collect()} == {(1, 1.0, 300)}
+    found.explain("formatted")
+    sent = [part for part in capsys.readouterr().out.split("\n\n") if "BroadcastExchange" in part.split("\n")[0] and "Input" in part]
+    assert not [part for part in sent if "doc_id" in part and "length" in part]
