@@ -76,3 +76,23 @@ def test_a_refresh_that_failed_is_ignored(spark, refreshed):
     write_table(spark.range(3), f"{warehouse.folder}/refresh-00000009-broken/dim_company")
     assert warehouse.refreshes() == before
     assert warehouse.table("dim_company").count() > 0
+
+
+def test_stored_keys_hold_no_texts(spark, refreshed):
+    warehouse, _, _ = refreshed
+    for name in [*KEYS, "fact_recalls"]:
+        keys = warehouse.table(f"keys/{name}")
+        assert keys.count() == keys.where("octet_length(__member) = 16").count() > 0
+
+
+def test_keys_stored_as_texts_by_earlier_releases_stay_valid(spark, tmp_path):
+    folder, held = str(tmp_path), "__member string, __key long, __seen int"
+    write_table(spark.createDataFrame([('{"company_name":"A"}', 7, 4), ('{"company_name":"Gone"}', 9, 2)], held),
+                f"{folder}/last/keys/dim_company")
+    firms = (spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "company_name string, place int")
+             .withColumn("__member", F.unhex(F.md5(F.to_json(F.struct("company_name"))))))
+    keys, added = RefreshedWarehouse(spark, folder)._held_keys(firms, "dim_company", ["place"], 5, f"{folder}/last",
+                                                               f"{folder}/next")
+    assert dict(firms.join(keys, "__member").select("company_name", "__key").collect()) == {"A": 7, "B": 10, "C": 11}
+    assert added == 2
+    assert spark.read.parquet(f"{folder}/next/keys/dim_company").where("__key = 9 AND __seen = 2").count() == 1
