@@ -8,20 +8,28 @@ ids, lengths and places move between machines, never tokens.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
+import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safeplate.llm.tables import read_corpus, stored
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE = 4096
 #: Items that one task packs at a time.
 BLOCK = 1 << 16
@@ -30,14 +38,38 @@ SLACK = 8
 #: Bytes of text that a task tokenizes at a time, and about those that it uses to remember chunks.
 TEXT_BLOCK = 1 << 22
 MEMORY = 100 << 20
+#: Letters of words that go to the tokenizer's model directly, and the characters that may follow such a word.
+LETTERS = "".join(map(chr, range(0xC0, 0x100))).replace("×", "").replace("÷", "") + string.ascii_letters
+MARKS = (string.digits + string.punctuation).replace("'", "")
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
+def letter_forms(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer makes of each of ``LETTERS`` before its model sees it.
+
+    Empty if it does more to words than replace their letters one by one, or if it joins letters with ``MARKS``.
+    """
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+
+    def parts(text: str) -> list[str]:
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    forms = {ord(letter): "".join(parts(letter)) for letter in LETTERS}
+    by_letter = parts(LETTERS) == [LETTERS.translate(forms)]
+    apart = all(parts("a" + mark) == parts("a") + parts(mark) for mark in MARKS)
+    word = re.compile(f"[{LETTERS}]*[{re.escape(MARKS)}]*")
+    added = any(word.fullmatch(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    return forms if by_letter and apart and not added else {}
+
+
 class ChunkTokens:
     """The token ids of texts, as bytes. Each chunk between ASCII white space is tokenized once and remembered.
 
-    This holds for tokenizers that drop white space and never join what it separates.
+    This holds for tokenizers that drop white space and never join what it separates. Most chunks are a word of
+    ``LETTERS``, with ``MARKS`` after it or not. Such a word is tokenized once whatever follows it, and by the
+    tokenizer's model alone if :func:`letter_forms` finds that the steps before the model only replace letters.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -45,10 +77,16 @@ class ChunkTokens:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._model = self._tokenizer.model
+        self._forms = letter_forms(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
         self._held = 0
 
-    def _learn(self, chunks: list[bytes]) -> None:
+    def _keep(self, chunk: bytes, ids: bytes) -> None:
+        self._known[chunk] = ids
+        self._held += len(chunk) + len(ids) + 150
+
+    def _tokenize(self, chunks: list[bytes]) -> None:
         """Tokenize new chunks as one text, and give each its ids by the places that the tokens come from."""
         strings = [c.decode(errors="replace") for c in chunks]
         ends = np.cumsum([len(s) + 1 for s in strings])
@@ -57,19 +95,52 @@ class ChunkTokens:
         owner = np.searchsorted(ends, np.array([start for start, _ in encoded.offsets], dtype=np.int64), side="right")
         bounds = np.searchsorted(owner, np.arange(len(chunks) + 1))
         for i, chunk in enumerate(chunks):
-            found = self._known[chunk] = ids[bounds[i] : bounds[i + 1]].tobytes()
-            self._held += len(chunk) + len(found) + 150
+            self._keep(chunk, ids[bounds[i] : bounds[i + 1]].tobytes())
+
+    def _learn(self, chunks: list[bytes]) -> None:
+        """Remember the ids of new chunks, each given once."""
+        is_word, marks = re.compile(f"[{LETTERS}]+").fullmatch, MARKS.encode()
+        others, marked = set(), []
+        for chunk in chunks:
+            word = chunk.rstrip(marks)
+            letters = word.decode(errors="replace")
+            if not self._forms or not is_word(letters):
+                others.add(chunk)
+                continue
+            if word not in self._known:
+                tokens = self._model.tokenize(letters.translate(self._forms))
+                self._keep(word, array("I", [token.id for token in tokens]).tobytes())
+            if len(word) < len(chunk):
+                marked.append((chunk, word, chunk[len(word) :]))
+        new = [chunk for chunk in others.union(after for _, _, after in marked) if chunk not in self._known]
+        for i in range(0, len(new), 5000):
+            self._tokenize(new[i : i + 5000])
+        for chunk, word, after in marked:
+            self._keep(chunk, self._known[word] + self._known[after])
 
     def of(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [text.split() for text in texts]
         if self._held > MEMORY:
             self._known.clear()
             self._held = 0
-        new = list(set().union(*split) - self._known.keys())
-        for i in range(0, len(new), 5000):
-            self._learn(new[i : i + 5000])
-        return [b"".join(map(self._known.__getitem__, chunks)) for chunks in split]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        coded = split.values.dictionary_encode()
+        chunks, used = coded.dictionary.view(pa.large_binary()).to_pylist(), coded.indices.to_numpy()
+        self._learn([chunk for chunk in chunks if chunk not in self._known])
+        found = [self._known[chunk] for chunk in chunks]
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], np.int64)
+        # the ids of all texts in one array: each chunk's are copied from where they start in ids
+        starts, lengths = (np.cumsum(sizes) - sizes)[used], sizes[used]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        joined = ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        bounds = ends[split.offsets.to_numpy()]
+        return [joined[start:end].tobytes() for start, end in itertools.pairwise(bounds)]
+
+
+@functools.lru_cache(maxsize=1)
+def chunk_tokens(tokenizer_json: str) -> ChunkTokens:
+    """The tokenizer of this process, which remembers chunks from one task to the next."""
+    return ChunkTokens(tokenizer_json)
 
 
 def _text_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
@@ -98,7 +169,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, key: str
     end = array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = ChunkTokens(tokenizer_json)
+        tokens = chunk_tokens(tokenizer_json)
         for batch in batches:
             for first, texts in _text_blocks(batch):
                 rows, found = [], []

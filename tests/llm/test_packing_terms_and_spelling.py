@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from safeplate.llm import packing, source_divergence, spelling
 
@@ -54,6 +54,28 @@ def test_pieces_are_the_ids_of_whole_texts_and_sequences_have_no_gaps(docs):
     assert len(sequences) <= 1.02 * len(packing.best_fit(np.array([r.length for r in packed]), 500)[2])
 
 
+def test_words_are_tokenized_once_whatever_follows_them(monkeypatch):
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        tokens = packing.ChunkTokens(file.read())
+    whole = []
+    monkeypatch.setattr(tokens, "_tokenize", lambda chunks, go=tokens._tokenize: (whole.extend(chunks), go(chunks)))
+    texts = ["Straße, straße. Straße; ÉTÉ!", "it's 'quoted', ab12 12ab a's. x'.y", "e\u0301te\u0301, J\u030c. a\u2260b <=\u0338",
+             "<|endoftext|> a<|endoftext|>, endoftext|> \u00a0nbsp\u00a0x. “so”. ИЗ, 中文."]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    want = [array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+    assert tokens.of([text.encode() for text in texts]) == want
+    assert not any("Straße".encode() in chunk or "straße".encode() in chunk for chunk in whole)
+
+
+def test_words_take_every_step_of_a_tokenizer_that_joins_letters_and_marks():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    assert len(packing.letter_forms(tokenizer)) == len(packing.LETTERS)
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    assert packing.letter_forms(tokenizer) == {}
+    tokens = packing.ChunkTokens(tokenizer.to_str())
+    assert tokens.of([b"word."]) == [array("I", tokenizer.encode("word.").ids).tobytes()]
+
+
 def test_best_fit_chooses_the_fullest_bin_that_fits():
     rng = np.random.default_rng(3)
     lengths = rng.integers(1, 101, 500)
