@@ -1,5 +1,7 @@
 """Properties of the warehouse: dense keys, row preservation, views and quality reports."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from safeplate.operators.feeds import fda_first_food
@@ -117,3 +119,10 @@ def test_columns_added_while_numbering_go_with_their_rows(spark):
     rows = spark.range(1000).select((F.col("id") * 7 % 1000).alias("v"))
     found = number_rows(rows, "key", ["v"], 5, finish=lambda df: df.withColumn("double", F.col("v") * 2)).collect()
     assert sorted((r.key, r.v, r.double) for r in found) == [(i + 1, i, 2 * i) for i in range(1000)]
+
+
+def test_joins_of_the_recall_fact_move_no_product_texts(spark, sf001):
+    plan = RecallStar(spark, sf001).fact_recalls._jdf.queryExecution().optimizedPlan().toString()
+    digests = set(re.findall(r"md5\([^#]*product_text#\d+[^#]*AS product_text#(\d+)", plan))
+    joined = {n for line in plan.splitlines() if "Join " in line for n in re.findall(r" ?\(product_text#(\d+) =", line)}
+    assert joined and joined <= digests
