@@ -216,13 +216,13 @@ def recalls_view(star: RecallStar | WrittenStar, register: bool = True) -> DataF
     # only the calendar is bounded; the other dimensions come from free text and grow with the feeds
     v = (f.join(place, "geography_key", "left")
          .join(origin, "origin_geography_key", "left")
-         .join(cls, "classification_key", "left")
-         .join(prod, "product_key", "left"))
+         .join(cls, "classification_key", "left"))
     # company key 1 carries every non-FDA recall: join it to its single member by broadcast
     fallback = v.where(F.col("company_key") == 1).join(F.broadcast(comp.where(F.col("company_key") == 1)),
                                                          "company_key", "left")
     v = v.where(F.col("company_key") != 1).join(comp, "company_key", "left").unionByName(fallback)
-    v = v.join(F.broadcast(cal), "date_key", "left")
+    # products come last, as no further join then moves their long names
+    v = v.join(F.broadcast(cal), "date_key", "left").join(prod, "product_key", "left")
     out = v.select(
         "recall_key", "recall_id", "recall_date", "source", "country", "country_code", "state", "region",
         "is_eu_member", "is_efta", "origin_country", "origin_region", "original_classification", "usa_class_level",
